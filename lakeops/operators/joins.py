@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
@@ -26,7 +28,15 @@ def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_RO
 
 
 def join_with_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str = "inner",
-                    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, materialize: bool = False) -> DataFrame:
     """Join a large table to a side expected to be small, broadcasting it only when its size
-    is checked to be within ``max_rows``."""
+    is checked to be within ``max_rows``.
+
+    With ``materialize`` the small side is first written as a reliable checkpoint (in the
+    session's checkpoint folder), so that an expensive derived side is computed once for
+    both the size check and the join, and survives the loss of an executor.
+    """
+    if materialize:
+        checkpoint_root(small.sparkSession)
+        small = small.checkpoint(eager=True)
     return big.join(checked_broadcast(small, max_rows), on=on, how=how)
