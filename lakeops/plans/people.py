@@ -202,3 +202,100 @@ def characters_age_stats_job(spark: SparkSession, root: str) -> DataFrame:
 
 def characters_sentences_job(spark: SparkSession, root: str) -> DataFrame:
     return characters_sentences(src.characters(_landing(spark, root)))
+
+
+# DuckDB statements of the same results, over views named after the tables -----------------
+
+def _fields_sql(folder: str, sep: str) -> str:
+    """Data lines of one UTF-8 landing folder split on an unquoted delimiter."""
+    return (f"(SELECT file_name, line_no, string_split(decode(line), '{sep}') AS f FROM "
+            f"(SELECT * FROM landing_lines WHERE starts_with(file_name, 'landing/{folder}/') AND line_no > 1))")
+
+
+def _int_sql(expr: str) -> str:
+    return f"CASE WHEN regexp_matches(trim({expr}), '^[+-]?[0-9]+$') THEN TRY_CAST(trim({expr}) AS INTEGER) END"
+
+
+def _double_sql(expr: str) -> str:
+    return (f"CASE WHEN regexp_matches(trim({expr}), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') "
+            f"THEN TRY_CAST(trim({expr}) AS DOUBLE) END")
+
+
+PEOPLE_SQL = f"""
+SELECT nullif(f[1], '') AS id, nullif(f[2], '') AS name, nullif(f[3], '') AS phone, nullif(f[4], '') AS email,
+       nullif(f[5], '') AS hire_date, {_int_sql("nullif(f[6], '')")} AS age,
+       {_double_sql("nullif(f[7], '')")} AS salary, nullif(f[8], '') AS company_id
+FROM {_fields_sql("people", "|")}
+"""
+
+TRANSACTIONS_SQL = f"""
+SELECT file_name, nullif(f[1], '') AS person_id, nullif(f[2], '') AS company_id,
+       {_double_sql("nullif(f[3], '')")} AS amount, nullif(f[4], '') AS txn_date
+FROM {_fields_sql("transactions", ",")}
+"""
+
+AGE_SALARY_PROFILE_UNFILTERED_SQL = f"""
+SELECT age, count(age) AS people, min(hire_date) AS earliest_hire_date,
+       CAST(sum(CAST(salary AS DECIMAL(38, 8))) AS DOUBLE) AS total_salary, max(salary) AS max_salary
+FROM ({PEOPLE_SQL}) GROUP BY age
+"""
+
+AGE_SALARY_PROFILE_SQL = f"""
+SELECT * FROM ({AGE_SALARY_PROFILE_UNFILTERED_SQL})
+WHERE age > 35 AND total_salary > 20000 AND max_salary > 1000
+"""
+
+PERSON_EXTRACT_SQL = f"SELECT id, name, email, age, salary FROM ({PEOPLE_SQL}) WHERE age > 25 AND salary > 5000"
+
+ANNUAL_SALARY_SQL = f"SELECT id, name, salary, salary * 12 AS annual_salary FROM ({PEOPLE_SQL})"
+
+SALARY_BAND_SQL = f"""
+SELECT id, salary, CASE WHEN salary IS NULL THEN NULL WHEN salary > 5000 THEN 'high'
+                        WHEN salary > 3000 THEN 'medium' ELSE 'low' END AS band
+FROM ({PEOPLE_SQL})
+"""
+
+PEOPLE_AGE_EXTREMES_SQL = f"SELECT id, name, age FROM ({PEOPLE_SQL}) WHERE age > 60 OR age < 20"
+
+ENRICHED_TRANSACTIONS_SQL = f"""
+SELECT t.person_id, p.name AS person_name, p.age AS person_age, t.company_id, t.amount, t.txn_date
+FROM ({TRANSACTIONS_SQL}) t JOIN ({PEOPLE_SQL}) p ON t.person_id = p.id
+WHERE p.age > 25 AND substring(p.name, 1, 1) = 'A'
+"""
+
+TRANSACTIONS_WITH_PEOPLE_SQL = f"""
+SELECT p.name, p.age, p.salary, t.amount, t.txn_date
+FROM ({TRANSACTIONS_SQL}) t JOIN ({PEOPLE_SQL}) p ON t.person_id = p.id
+"""
+
+COMPANY_TXN_SUMMARY_SQL = f"""
+SELECT company_id, count(*) AS txns, min(amount) AS min_amount,
+       CAST(sum(CAST(amount AS DECIMAL(38, 8))) AS DOUBLE) AS total_amount, max(amount) AS max_amount
+FROM ({TRANSACTIONS_SQL}) GROUP BY company_id
+"""
+
+CLIENT_CATEGORY_SQL = f"""
+SELECT nullif(f[1], '') AS client_id, nullif(f[6], '') AS phone,
+       CASE WHEN age IS NULL THEN NULL
+            WHEN f[2] = 'MASCULINO' THEN CASE WHEN age >= 50 THEN 'PREMIUM' WHEN age >= 30 THEN 'TOP' ELSE 'REGULAR' END
+            ELSE CASE WHEN age >= 40 THEN 'PREMIUM' WHEN age >= 25 THEN 'TOP' ELSE 'REGULAR' END END AS category
+FROM (SELECT f, {_int_sql("nullif(f[3], '')")} AS age FROM {_fields_sql("clients", ",")})
+"""
+
+CHARACTERS_SQL = """
+SELECT f[1] AS name,
+       CASE WHEN regexp_matches(trim(f[2], ' \t'), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(f[2], ' \t') AS BIGINT) END AS age,
+       f[3] AS sex
+FROM (SELECT string_split(decode(line), ',') AS f FROM landing_lines WHERE starts_with(file_name, 'landing/characters/'))
+"""
+
+CHARACTERS_AGE_STATS_SQL = f"""
+SELECT max(age) AS max_age, sum(age)::BIGINT AS total_age, count(*) FILTER (WHERE age > 13) AS older_than_13
+FROM ({CHARACTERS_SQL})
+"""
+
+CHARACTERS_SENTENCES_SQL = f"""
+SELECT CASE WHEN name IS NOT NULL AND age IS NOT NULL
+            THEN 'El personaje ' || name || ' tiene ' || CAST(age AS VARCHAR) || ' años' END AS sentence
+FROM ({CHARACTERS_SQL})
+"""
