@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
+from ..session import checkpoint_root
 from ..sources import people as src
 from ..tables import read_table
 
@@ -193,7 +194,11 @@ def transactions_with_people_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def characters_records_job(spark: SparkSession, root: str) -> DataFrame:
-    return src.characters(_landing(spark, root))
+    """Typed character records, materialised once (a reliable checkpoint) for the several
+    reports that use them."""
+    chars = src.characters(_landing(spark, root))
+    checkpoint_root(spark)
+    return chars.checkpoint(eager=True)
 
 
 def characters_age_stats_job(spark: SparkSession, root: str) -> DataFrame:
