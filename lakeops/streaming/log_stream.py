@@ -22,7 +22,8 @@ def ingest_log_files(spark: SparkSession, folder: str, table_path: str, checkpoi
                      file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
     """Take every log file that has arrived in ``folder`` and append its record; returns
     when all arrived files are in the table."""
-    reader = spark.readStream.schema(SCHEMAS["launcher_logs"]).option("pathGlobFilter", file_glob)
+    reader = (spark.readStream.schema(SCHEMAS["launcher_logs"]).option("pathGlobFilter", file_glob)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (run_log_records(reader.parquet(folder)).writeStream.outputMode("append").format("parquet")

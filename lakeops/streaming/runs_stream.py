@@ -19,7 +19,8 @@ from ..tables import SCHEMAS
 def run_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                max_files_per_trigger: int | None = None) -> DataFrame:
     """The target run history arriving as Parquet files in ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS["runs_target"]).option("pathGlobFilter", file_glob)
+    reader = (spark.readStream.schema(SCHEMAS["runs_target"]).option("pathGlobFilter", file_glob)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
