@@ -43,6 +43,10 @@ def path_lengths(arcs: DataFrame, best: str = "min", max_rounds: int = 64) -> Da
     shortest (``best="min"``) or longest (``best="max"``, acyclic graphs only) length.
 
     Columns ``np, nm, ap, am, hops``. A node on a loop is its own ancestor.
+
+    Each round composes the pairs that changed with all known pairs, on both sides, and
+    merges the candidates into the known pairs with one aggregation over their union (one
+    shuffle; the candidates are pre-aggregated in each task before it).
     """
     if best not in ("min", "max"):
         raise ValueError("best must be 'min' or 'max'")
@@ -51,8 +55,9 @@ def path_lengths(arcs: DataFrame, best: str = "min", max_rounds: int = 64) -> Da
     delta = known
     for _ in range(max_rounds):
         cand = _compose(delta, known).unionByName(_compose(known, delta))
-        cand = cand.groupBy(*NODE, *ANC).agg(pick("hops").alias("new_hops"))
-        merged = known.join(cand, NODE + ANC, "full")
+        both = known.select(*NODE, *ANC, "hops", F.lit(None).cast("int").alias("new_hops")).unionByName(
+            cand.select(*NODE, *ANC, F.lit(None).cast("int").alias("hops"), F.col("hops").alias("new_hops")))
+        merged = both.groupBy(*NODE, *ANC).agg(pick("hops").alias("hops"), pick("new_hops").alias("new_hops"))
         if best == "min":
             improved = F.col("new_hops").isNotNull() & (F.col("hops").isNull() | (F.col("new_hops") < F.col("hops")))
         else:
@@ -67,6 +72,46 @@ def path_lengths(arcs: DataFrame, best: str = "min", max_rounds: int = 64) -> Da
     raise RuntimeError(f"path lengths did not converge in {max_rounds} rounds")
 
 
+def peel_layers(arcs: DataFrame, nodes: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+    """Layer of every node by repeatedly removing the nodes with no remaining predecessor
+    (Kahn's order, one DataFrame round per layer).
+
+    ``nodes`` has columns ``np, nm`` (every node, also those without arcs). Returns ``np,
+    nm, layer``: 0 for a node without predecessors, else one more than the greatest layer
+    of its predecessors; NULL for a node on a loop or reachable from one, since such a node
+    never loses all its predecessors.
+
+    Work per round is bounded by the arcs leaving the newest layer plus the nodes still
+    waiting for a predecessor: each arc is fired exactly once, when its predecessor gets
+    its layer, and a waiting node keeps one running count of fired arcs. The number of
+    rounds is the depth of the graph's acyclic part.
+    """
+    arcs = _checkpoint(arcs)
+    need = _checkpoint(arcs.groupBy(*NODE).agg(F.count(F.lit(1)).alias("need")))
+    all_nodes = nodes.select(*NODE).unionByName(arcs.select(*NODE)).unionByName(
+        arcs.select(F.col("ap").alias("np"), F.col("am").alias("nm"))).distinct()
+    frontier = _checkpoint(all_nodes.join(need, NODE, "left_anti").withColumn("layer", F.lit(0)))
+    layers = [frontier]
+    waiting = None
+    for layer in range(1, max_rounds + 1):
+        fired = arcs.join(frontier.select(F.col("np").alias("ap"), F.col("nm").alias("am")), ANC, "left_semi")
+        fired = fired.groupBy(*NODE).agg(F.count(F.lit(1)).alias("got"))
+        if waiting is not None:
+            fired = waiting.unionByName(fired).groupBy(*NODE).agg(F.sum("got").alias("got"))
+        counted = _checkpoint(fired.join(need, NODE).withColumn("ready", F.col("got") == F.col("need")))
+        frontier = counted.filter("ready").select(*NODE, F.lit(layer).alias("layer"))
+        waiting = counted.filter(~F.col("ready")).select(*NODE, "got")
+        if frontier.isEmpty():
+            break
+        layers.append(frontier)
+    else:
+        raise RuntimeError(f"layers did not finish in {max_rounds} rounds")
+    placed = layers[0]
+    for part in layers[1:]:
+        placed = placed.unionByName(part)
+    return all_nodes.join(placed, NODE, "left")
+
+
 def cyclic_nodes(closure: DataFrame) -> DataFrame:
     """Nodes that lie on a loop: their own ancestor."""
     return closure.filter((F.col("np") == F.col("ap")) & (F.col("nm") == F.col("am"))).select(*NODE).distinct()

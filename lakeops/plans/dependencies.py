@@ -58,23 +58,16 @@ def launch_waves(edges: DataFrame, catalog: DataFrame) -> DataFrame:
     """Earliest launch wave of every node: 0 without predecessors, else one more than its
     latest predecessor; NULL on a loop or downstream of one.
 
-    Loops and everything they reach are found from the shortest-path closure; on the
-    remaining acyclic part the wave is the longest path from any ancestor, computed by the
-    same path doubling with ``max``.
+    Nodes are the catalog's (process, module) pairs and both ends of every arc. The waves
+    come from peeling the graph layer by layer (``graph.peel_layers``): a node gets its
+    wave in the round its last predecessor got one, and the nodes never placed are exactly
+    those on a loop or reachable from one. No path closure is built.
     """
     arcs = graph.arcs_from_edges(edges)
-    closure = graph.path_lengths(arcs, best="min")
-    tainted = graph.tainted_nodes(closure).withColumn("tainted", F.lit(True))
-    clean_arcs = arcs.join(tainted.select(*graph.NODE), graph.NODE, "left_anti")
-    longest = graph.path_lengths(clean_arcs, best="max")
-    depth = longest.groupBy(*graph.NODE).agg(F.max("hops").alias("depth"))
-    nodes = (catalog.select(F.col("process").alias("np"), F.col("module").alias("nm"))
-             .unionByName(arcs.select(*graph.NODE))
-             .unionByName(arcs.select(F.col("ap").alias("np"), F.col("am").alias("nm")))
-             .distinct())
-    out = nodes.join(depth, graph.NODE, "left").join(tainted, graph.NODE, "left")
-    wave = F.when(F.col("tainted").isNull(), F.coalesce(F.col("depth"), F.lit(0))).cast("int")
-    return out.select(F.col("np").alias("process"), F.col("nm").alias("module"), wave.alias("wave"))
+    nodes = catalog.select(F.col("process").alias("np"), F.col("module").alias("nm"))
+    layered = graph.peel_layers(arcs, nodes)
+    return layered.select(F.col("np").alias("process"), F.col("nm").alias("module"),
+                          F.col("layer").cast("int").alias("wave"))
 
 
 # Jobs over a folder of tables ------------------------------------------------------------

@@ -5,6 +5,12 @@ get a normalised status, lose exact repeats and are written partitioned by busin
 date. Both tables are written with dynamic partition overwrite: a job commits its files
 only at the end, and a rerun after a failure replaces exactly the partitions it writes,
 so a stop-and-restart ends with the same table, nothing lost and nothing doubled.
+
+Before each write the rows are rebalanced by the partition column (a ``REBALANCE`` hint):
+every task then writes the files of a few business dates instead of one file per date,
+and adaptive execution splits a date that holds a large share of the rows into several
+tasks of the advisory size while merging small dates. The exact-repeat removal runs
+before the rebalance, so a split date can never hold a repeat in two tasks.
 """
 
 from __future__ import annotations
@@ -30,9 +36,11 @@ def clean_runs(validated: DataFrame) -> DataFrame:
 def ingest_runs(runs: DataFrame, catalog: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Validate, quarantine, clean and write. Safe to run again after a stop."""
     validated = validate_runs(runs, catalog)
-    (validated.filter(F.col("reason").isNotNull()).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("reason").parquet(quarantine_path))
-    (clean_runs(validated).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    quarantine = validated.filter(F.col("reason").isNotNull()).hint("rebalance", "reason")
+    (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("reason").parquet(quarantine_path))
+    clean = clean_runs(validated).hint("rebalance", "run_date")
+    (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(clean_path))
 
 
