@@ -7,6 +7,8 @@ positional reader is kept for parity with loads that depend on it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,27 +65,39 @@ def order_quantity_profile(details: DataFrame, min_lines: int = 5, min_quantity:
     return profile.filter((F.col("line_count") > min_lines) & (F.col("min_quantity") > min_quantity))
 
 
+def retail_table(landing: DataFrame, name: str) -> DataFrame:
+    """One retail table, typed and bound by header name; ``file_name`` is kept."""
+    return read_delimited(landing, FolderSpec(name), RETAIL_SCHEMAS[name], by_name=True, keep=("file_name",))
+
+
 def retail_tables(landing: DataFrame) -> dict[str, DataFrame]:
     """The six retail tables, typed and bound by header name; ``file_name`` is kept."""
-    return {
-        name: read_delimited(landing, FolderSpec(name), schema, by_name=True, keep=("file_name",))
-        for name, schema in RETAIL_SCHEMAS.items()
-    }
+    return {name: retail_table(landing, name) for name in RETAIL_SCHEMAS}
 
 
-def landing_load(landing: DataFrame, out_dir: str | None = None) -> DataFrame:
+def landing_load(landing: DataFrame, out_dir: str | None = None, parallel_writes: int = 6) -> DataFrame:
     """Load the six retail tables and report each one's file count, data rows and rows with
     a NULL first column.
 
     With ``out_dir`` each table is written as Parquet (keeping ``file_name`` as lineage)
     and the report is computed from the written tables, so the raw lines are parsed once.
+    The six tables are independent, so their writes are submitted as concurrent Spark jobs
+    from up to ``parallel_writes`` threads; the scheduler then fills the cluster with the
+    tasks of all six instead of running six small jobs one after another.
     """
-    tables = retail_tables(landing)
+    if out_dir is None:
+        tables = retail_tables(landing)
+    else:
+        spark = landing.sparkSession
+
+        def load(name: str) -> tuple[str, DataFrame]:
+            writers.parquet_write(retail_table(landing, name), f"{out_dir}/{name}")
+            return name, spark.read.parquet(f"{out_dir}/{name}")
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+            tables = dict(pool.map(load, RETAIL_SCHEMAS))
     stats = []
     for name, df in tables.items():
-        if out_dir is not None:
-            writers.parquet_write(df, f"{out_dir}/{name}")
-            df = df.sparkSession.read.parquet(f"{out_dir}/{name}")
         first_col = RETAIL_SCHEMAS[name].split()[0]
         stats.append(df.agg(
             F.lit(name).alias("table_name"),
