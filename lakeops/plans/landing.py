@@ -101,14 +101,19 @@ def landing_load(landing: DataFrame, out_dir: str | None = None, parallel_writes
         first_col = RETAIL_SCHEMAS[name].split()[0]
         stats.append(df.agg(
             F.lit(name).alias("table_name"),
-            F.count_distinct("file_name").alias("files"),
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(F.col(first_col).isNull(), 1)).alias("null_keys"),
         ))
     out = stats[0]
     for s in stats[1:]:
         out = out.unionByName(s)
-    return out
+    # Files are counted from their first lines, so a file with a header and no data counts too.
+    folder = F.regexp_extract("file_name", r"^landing/([^/]+)/", 1)
+    files = (landing.filter((F.col("line_no") == 1) & F.col("file_name").startswith("landing/"))
+             .select(folder.alias("table_name"), "file_name")
+             .groupBy("table_name").agg(F.count_distinct("file_name").alias("files")))
+    out = out.join(files, "table_name", "left")
+    return out.select("table_name", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"), "rows", "null_keys")
 
 
 def orders_positional(landing: DataFrame) -> DataFrame:

@@ -87,3 +87,15 @@ def test_manifest_counts_bytes(spark):
     landing_df = _lines(spark, [("landing/x/a.csv", 1, "ñ", "utf-8"), ("landing/x/a.csv", 2, "ab", "utf-8")])
     row = landing.landing_file_manifest(landing_df).collect()[0]
     assert (row.lines, row.bytes, row.max_line_no) == (2, 4, 2)
+
+
+def test_load_report_counts_header_only_files(spark):
+    landing_df = _lines(spark, [
+        ("landing/categories/a.csv", 1, "category_id,category_name,description", "utf-8"),
+        ("landing/categories/a.csv", 2, "1,Drinks,Cold", "utf-8"),
+        ("landing/categories/a.csv", 3, ",Empty,No id", "utf-8"),
+        ("landing/categories/b.csv", 1, "category_id,category_name,description", "utf-8"),
+    ])
+    report = {r.table_name: (r.files, r.rows, r.null_keys) for r in landing.landing_load(landing_df).collect()}
+    assert report["categories"] == (2, 2, 1)
+    assert report["orders"] == (0, 0, 0)
