@@ -11,9 +11,31 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..session import checkpoint_root
+from ..session import checkpoint_root, fresh_work_dir
+from ..sinks import writers
 from ..sources import people as src
 from ..tables import read_table
+from . import views
+
+# The person extract as one statement with bound thresholds.
+PERSON_EXTRACT_STATEMENT = """
+SELECT id, name, email, age, salary
+FROM {people}
+WHERE age > :min_age AND salary > :min_salary
+"""
+
+# Enriched transactions as three chained steps: attach the person, keep older people,
+# keep names with the given first character.
+ENRICHED_TRANSACTION_STEPS = [
+    """SELECT t.person_id, p.name AS person_name, p.age AS person_age, t.company_id, t.amount, t.txn_date
+       FROM {transactions} t JOIN {people} p ON t.person_id = p.id""",
+    "SELECT * FROM {previous} WHERE person_age > :min_age",
+    "SELECT * FROM {previous} WHERE substring(person_name, 1, 1) = :initial",
+]
+
+PERSON_EXTRACT_SCHEMA = "id string, name string, email string, age int, salary double"
+ENRICHED_TRANSACTIONS_SCHEMA = ("person_id string, person_name string, person_age int, company_id string, "
+                                "amount double, txn_date string")
 
 
 def _money_sum(col: str) -> F.Column:
@@ -57,6 +79,27 @@ def person_extract(people: DataFrame, min_age: int = 25, min_salary: float = 500
         "id", "name", "email", "age", "salary")
 
 
+def person_extract_sql(people: DataFrame, min_age: int = 25, min_salary: float = 5000) -> DataFrame:
+    """The person extract as SQL with the thresholds bound as parameters."""
+    return views.sql_query(people.sparkSession, PERSON_EXTRACT_STATEMENT,
+                           {"min_age": int(min_age), "min_salary": float(min_salary)}, people=people)
+
+
+def enriched_transactions_sql(txns: DataFrame, people: DataFrame, min_age: int = 25,
+                              initial: str = "A") -> DataFrame:
+    """Enriched transactions as a chain of SQL steps; planned as one query, so the age and
+    initial filters still run below the join."""
+    return views.sql_chain(txns.sparkSession, ENRICHED_TRANSACTION_STEPS,
+                           {"min_age": int(min_age), "initial": initial}, transactions=txns, people=people)
+
+
+def write_delimited_and_read_back(df: DataFrame, path: str, schema: str, sep: str = "|") -> DataFrame:
+    """Write a report as delimited text with a header, replacing earlier output, and
+    continue from the written files."""
+    writers.csv_write(df, path, sep=sep, mode="overwrite")
+    return writers.csv_read(df.sparkSession, path, schema, sep=sep)
+
+
 def annual_salary(people: DataFrame) -> DataFrame:
     return people.select("id", "name", "salary", rules.annual_salary(F.col("salary")).alias("annual_salary"))
 
@@ -144,12 +187,19 @@ def age_salary_profile_unfiltered_job(spark: SparkSession, root: str) -> DataFra
 
 
 def enriched_transactions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched transactions written as pipe-delimited text with a header; returns the
+    written rows."""
     landing = _landing(spark, root)
-    return enriched_transactions(src.transactions(landing), src.people(landing))
+    result = enriched_transactions_sql(src.transactions(landing, with_file=False), src.people(landing))
+    path = f"{fresh_work_dir(spark, 'enriched_transactions')}/enriched"
+    return write_delimited_and_read_back(result, path, ENRICHED_TRANSACTIONS_SCHEMA)
 
 
 def person_extract_job(spark: SparkSession, root: str) -> DataFrame:
-    return person_extract(src.people(_landing(spark, root)))
+    """The person extract written as pipe-delimited text with a header and read back."""
+    extract = person_extract_sql(src.people(_landing(spark, root)))
+    path = f"{fresh_work_dir(spark, 'person_extract')}/extract"
+    return write_delimited_and_read_back(extract, path, PERSON_EXTRACT_SCHEMA)
 
 
 def annual_salary_job(spark: SparkSession, root: str) -> DataFrame:

@@ -99,3 +99,42 @@ def test_reconciliation_orders_by_presence_then_key(spark):
         ("b", "b", "SI"), ("z", None, None), (None, "a", "NO")]
     mirrored = runtime.migration_reconciliation(legacy, target, mirror_legacy_flag=True).collect()
     assert mirrored[2].is_dummy_target is None
+
+
+def test_sql_forms_match_dataframe_forms(spark):
+    from lakeops.plans import people as plans
+    from lakeops.plans import views
+    # Made-up people and transactions for the test.
+    people_df = spark.createDataFrame([
+        ("1", "Ana", None, "a@x", None, 30, 6000.0, "C1"), ("2", "ana", None, None, None, 40, 9000.0, "C1"),
+        ("3", "Álvaro", None, None, None, 50, 7000.0, "C2"), ("4", "Abel", None, None, None, 25, 5000.0, "C2"),
+        ("5", "Alma", None, None, None, None, 8000.0, "C3"), ("1", "Ana", None, "a@x", None, 30, 6000.0, "C1"),
+    ], "id string, name string, phone string, email string, hire_date string, age int, salary double, "
+       "company_id string")
+    txns = spark.createDataFrame([("1", "K9", 10.0, "2024-01-01"), ("2", "K9", 5.0, "2024-01-02"),
+                                  ("4", "K8", 1.0, "2024-01-03"), ("9", "K8", 2.0, "2024-01-04")],
+                                 "person_id string, company_id string, amount double, txn_date string")
+    assert sorted(plans.person_extract_sql(people_df).collect()) == sorted(plans.person_extract(people_df).collect())
+    chained = plans.enriched_transactions_sql(txns, people_df).collect()
+    assert sorted(chained) == sorted(plans.enriched_transactions(txns, people_df).collect())
+    assert len(chained) == 2 and {r.person_id for r in chained} == {"1"}
+    names = views.register_views({"people_view_for_test": people_df})
+    assert "people_view_for_test" in names
+    adults = views.sql_query(spark, "SELECT count(*) AS n FROM people_view_for_test WHERE age > :a", {"a": 29})
+    assert adults.first().n == 4
+
+
+def test_runtime_profile_statement_matches_dataframe_form(spark):
+    import os
+
+    from lakeops.plans import runtime
+    from lakeops.tables import read_table
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    cat, runs = read_table(spark, root, "catalog_target"), read_table(spark, root, "runs_target")
+    by_sql = runtime.runtime_profile_sql(cat, runs, "launcher_job", runtime.TARGET_DUMMY)
+    by_frames = runtime.runtime_profile_target(cat, runs)
+    assert by_sql.count() == by_frames.count()
+    assert by_sql.exceptAll(by_frames).count() == 0 and by_frames.exceptAll(by_sql).count() == 0
+    legacy = read_table(spark, root, "catalog_legacy"), read_table(spark, root, "runs_legacy")
+    by_sql = runtime.runtime_profile_sql(*legacy, "job_name", runtime.LEGACY_DUMMY)
+    assert by_sql.exceptAll(runtime.runtime_profile_legacy(*legacy)).count() == 0
