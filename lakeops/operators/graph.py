@@ -44,7 +44,7 @@ def path_lengths(arcs: DataFrame, best: str = "min", max_rounds: int = 64) -> Da
 
     Columns ``np, nm, ap, am, hops``. A node on a loop is its own ancestor.
 
-    Each round composes the pairs that changed with all known pairs, on both sides, and
+    Each round composes the pairs that changed with all known pairs on both sides, and
     merges the candidates into the known pairs with one aggregation over their union (one
     shuffle; the candidates are pre-aggregated in each task before it).
     """
@@ -53,8 +53,14 @@ def path_lengths(arcs: DataFrame, best: str = "min", max_rounds: int = 64) -> Da
     pick = F.min if best == "min" else F.max
     known = _checkpoint(arcs.select(*NODE, *ANC, F.lit(1).alias("hops")).distinct())
     delta = known
+    settled = None
     for _ in range(max_rounds):
-        cand = _compose(delta, known).unionByName(_compose(known, delta))
+        # A new path has a changed pair on its near side, or only on its far side: the
+        # second term uses the settled pairs alone, so changed-with-changed compositions
+        # are generated once.
+        cand = _compose(delta, known)
+        if settled is not None:
+            cand = cand.unionByName(_compose(settled, delta))
         both = known.select(*NODE, *ANC, "hops", F.lit(None).cast("int").alias("new_hops")).unionByName(
             cand.select(*NODE, *ANC, F.lit(None).cast("int").alias("hops"), F.col("hops").alias("new_hops")))
         merged = both.groupBy(*NODE, *ANC).agg(pick("hops").alias("hops"), pick("new_hops").alias("new_hops"))
@@ -66,6 +72,7 @@ def path_lengths(arcs: DataFrame, best: str = "min", max_rounds: int = 64) -> Da
             *NODE, *ANC, F.when(improved, F.col("new_hops")).otherwise(F.col("hops")).alias("hops"),
             improved.alias("improved")))
         delta = merged.filter("improved").drop("improved")
+        settled = merged.filter(~F.col("improved")).drop("improved")
         known = merged.drop("improved")
         if delta.isEmpty():
             return known
