@@ -102,7 +102,8 @@ WHERE NOT EXISTS (SELECT 1 FROM catalog_target c
 GROUP BY 1, 2, 3, 4, 5
 """
 
-UPSTREAM_CLOSURE_SQL = """
+# Shortest hops between every (node, ancestor) pair, by breadth-first recursion.
+_CLOSURE_CTE = """
 WITH RECURSIVE arcs AS (
   SELECT DISTINCT process AS np, module AS nm, predecessor_process AS ap, predecessor_module AS am
   FROM process_edges
@@ -113,7 +114,36 @@ WITH RECURSIVE arcs AS (
   FROM paths p JOIN arcs a ON a.np = p.ap AND a.nm = p.am
   LEFT JOIN recurring.paths old ON old.np = p.np AND old.nm = p.nm AND old.ap = a.ap AND old.am = a.am
   WHERE old.hops IS NULL
+), closure AS (
+  SELECT np, nm, ap, am, min(hops) AS hops FROM paths GROUP BY 1, 2, 3, 4
 )
-SELECT np AS process, nm AS module, ap AS ancestor_process, am AS ancestor_module, CAST(min(hops) AS INTEGER) AS hops
-FROM paths GROUP BY 1, 2, 3, 4
+"""
+
+UPSTREAM_CLOSURE_SQL = _CLOSURE_CTE + """
+SELECT np AS process, nm AS module, ap AS ancestor_process, am AS ancestor_module, CAST(hops AS INTEGER) AS hops
+FROM closure
+"""
+
+DOWNSTREAM_IMPACT_SQL = _CLOSURE_CTE + """
+, direct AS (SELECT ap, am, count(*) AS direct FROM arcs GROUP BY 1, 2)
+SELECT d.ap AS process, d.am AS module, d.direct,
+       count(c.np) FILTER (WHERE NOT (c.np = d.ap AND c.nm = d.am)) AS total
+FROM direct d LEFT JOIN closure c ON c.ap = d.ap AND c.am = d.am
+GROUP BY 1, 2, 3
+"""
+
+DEPENDENCY_CYCLES_SQL = _CLOSURE_CTE + """
+, loops AS (SELECT np, nm FROM closure WHERE np = ap AND nm = am),
+members AS (
+  SELECT c.np, c.nm, c.ap, c.am
+  FROM closure c
+  JOIN loops l ON l.np = c.np AND l.nm = c.nm
+  JOIN closure back ON back.np = c.ap AND back.nm = c.am AND back.ap = c.np AND back.am = c.nm
+), ranked AS (
+  SELECT np, nm, ap, am, row_number() OVER (PARTITION BY np, nm ORDER BY ap, am) AS r,
+         count(*) OVER (PARTITION BY np, nm) AS size
+  FROM members
+)
+SELECT np AS process, nm AS module, ap || '_' || am AS cycle_id, size
+FROM ranked WHERE r = 1
 """

@@ -174,3 +174,12 @@ def categories_avro_declared_job(spark: SparkSession, root: str) -> DataFrame:
     cats = categories_declared(read_table(spark, root, "landing_lines"))
     writers.avro_write(cats, path, schema=CATEGORIES_AVRO_SCHEMA)
     return writers.avro_read(spark, path, schema=CATEGORIES_AVRO_SCHEMA)
+
+
+# DuckDB statement of the same result, over views named after the tables -----------------
+
+LANDING_FILE_MANIFEST_SQL = """
+SELECT file_name, count(*) AS lines, sum(octet_length(line)) AS bytes, max(line_no) AS max_line_no
+FROM landing_lines
+GROUP BY 1
+"""

@@ -144,3 +144,15 @@ def payload_export_job(spark: SparkSession, root: str) -> DataFrame:
     export = export.checkpoint(eager=True)
     write_payload_export(export, f"{out_dir}/payloads")
     return export
+
+
+# DuckDB statement of the same result, over views named after the tables -----------------
+
+PREDECESSOR_LISTS_SQL = """
+SELECT c.process, c.module,
+       string_agg(e.predecessor_process || '_' || e.predecessor_module, ';'
+                  ORDER BY e.predecessor_process || '_' || e.predecessor_module) AS predecessors
+FROM catalog_target c
+JOIN process_edges e ON c.process = e.process AND c.module = e.module AND c.sequence = e.sequence
+GROUP BY 1, 2
+"""
