@@ -88,3 +88,12 @@ def late_run_watermark_job(spark: SparkSession, root: str) -> DataFrame:
     counted = spark.read.schema("hour_start timestamp_ntz, hour_end timestamp_ntz, runs bigint").parquet(f"{out}/hours")
     history = spark.read.schema(SCHEMAS["runs_target"]).parquet(f"{root}/runs_target.parquet")
     return late_rows_report(counted, history)
+
+
+# DuckDB statement of the final table, over views named after the tables --------------------
+
+RUNS_STREAM_DAILY_STATUS_SQL = """
+SELECT run_date, upper(trim(status)) AS status, count(*) AS runs
+FROM runs_target
+GROUP BY 1, 2
+"""
