@@ -283,6 +283,21 @@ SELECT nullif(f[1], '') AS id, nullif(f[2], '') AS name, nullif(f[3], '') AS pho
 FROM {_fields_sql("people", "|")}
 """
 
+PEOPLE_UNTYPED_READ_SQL = f"""
+SELECT nullif(f[1], '') AS id, nullif(f[2], '') AS name, nullif(f[3], '') AS phone, nullif(f[4], '') AS email,
+       nullif(f[5], '') AS hire_date, nullif(f[6], '') AS age, nullif(f[7], '') AS salary,
+       nullif(f[8], '') AS company_id
+FROM {_fields_sql("people", "|")}
+"""
+
+PEOPLE_FIRST_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY id NULLS FIRST, name NULLS FIRST, phone NULLS FIRST, email NULLS FIRST,
+                                        hire_date NULLS FIRST, age NULLS FIRST, salary NULLS FIRST,
+                                        company_id NULLS FIRST) AS INTEGER) AS rank, id, name
+FROM ({PEOPLE_UNTYPED_READ_SQL})
+QUALIFY rank <= 5
+"""
+
 TRANSACTIONS_SQL = f"""
 SELECT file_name, nullif(f[1], '') AS person_id, nullif(f[2], '') AS company_id,
        {_double_sql("nullif(f[3], '')")} AS amount, nullif(f[4], '') AS txn_date
