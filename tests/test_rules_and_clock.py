@@ -138,3 +138,28 @@ def test_runtime_profile_statement_matches_dataframe_form(spark):
     legacy = read_table(spark, root, "catalog_legacy"), read_table(spark, root, "runs_legacy")
     by_sql = runtime.runtime_profile_sql(*legacy, "job_name", runtime.LEGACY_DUMMY)
     assert by_sql.exceptAll(runtime.runtime_profile_legacy(*legacy)).count() == 0
+
+
+def test_scalar_helpers(spark):
+    import datetime as dt
+
+    from lakeops.functions import scalars
+    df = spark.createDataFrame([
+        (" 05/01/2024 ", 7, 2, "key PRC_0001 and PRC_0002", 90.5),
+        ("05/01/24", 7, 0, "no key here", -3.25),
+        ("05-JAN-24", None, 3, None, None),
+        ("2024-01-05", 9, None, "PRC_9", 0.0),
+        ("32/01/2024", 1, 1, "", 86400.0),
+    ], "d string, a int, b int, t string, s double")
+    rows = df.select(
+        scalars.parse_business_date("d").alias("day"),
+        scalars.divide_or_default("a", "b").alias("q"),
+        scalars.first_match("t", r"PRC_[0-9]+").alias("m"),
+        scalars.seconds_to_interval("s").alias("i"),
+    ).collect()
+    jan5 = dt.date(2024, 1, 5)
+    assert [r.day for r in rows] == [jan5, jan5, jan5, jan5, None]
+    assert [r.q for r in rows] == [3, 1, None, None, 1]
+    assert [r.m for r in rows] == ["PRC_0001", None, None, "PRC_9", None]
+    assert [r.i for r in rows] == [dt.timedelta(seconds=90.5), dt.timedelta(seconds=-3.25), None,
+                                   dt.timedelta(0), dt.timedelta(days=1)]
