@@ -178,8 +178,23 @@ def _landing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landing_lines")
 
 
+def write_profile_formats(profile: DataFrame, out_dir: str) -> None:
+    """Write a report as pipe-delimited text with a header, as Parquet and as Avro, each
+    replacing earlier output at its path."""
+    writers.csv_write(profile, f"{out_dir}/csv", sep="|", mode="overwrite")
+    writers.parquet_write(profile, f"{out_dir}/parquet")
+    writers.avro_write(profile, f"{out_dir}/avro")
+
+
 def age_salary_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    return age_salary_profile(src.people(_landing(spark, root)))
+    """The age profile, written in three formats from one materialised result; returns the
+    Parquet copy."""
+    profile = age_salary_profile(src.people(_landing(spark, root)))
+    checkpoint_root(spark)
+    profile = profile.checkpoint(eager=True)
+    out_dir = fresh_work_dir(spark, "age_salary_profile")
+    write_profile_formats(profile, out_dir)
+    return spark.read.parquet(f"{out_dir}/parquet")
 
 
 def age_salary_profile_unfiltered_job(spark: SparkSession, root: str) -> DataFrame:
