@@ -186,3 +186,30 @@ def test_daily_status_stream_restarts(spark, sf_small):
     expected = sorted(runs_stream.daily_status_counts(src).collect(), key=str)
     assert got == expected
     assert os.path.isdir(f"{folder}/c/state")
+
+
+def test_profile_formats_and_validated_tables(spark, sf_tiny):
+    from lakeops.plans import people, runs
+    from lakeops.sinks import writers
+    from lakeops.sources import people as people_src
+
+    profile = people.age_salary_profile_unfiltered(people_src.people(read_table(spark, sf_tiny, "landing_lines")))
+    out = tempfile.mkdtemp(prefix="profile-formats-")
+    people.write_profile_formats(profile, out)
+    people.write_profile_formats(profile, out)  # a second run replaces the first
+    schema = "age int, people bigint, earliest_hire_date string, total_salary double, max_salary double"
+    expected = sorted(profile.collect(), key=repr)
+    for back in (writers.csv_read(spark, f"{out}/csv", schema), spark.read.parquet(f"{out}/parquet"),
+                 writers.avro_read(spark, f"{out}/avro")):
+        assert sorted(back.select(*profile.columns).collect(), key=repr) == expected
+
+    validated = runs.validate_runs(read_table(spark, sf_tiny, "runs_target"), read_table(spark, sf_tiny, "catalog_target"))
+    tables = tempfile.mkdtemp(prefix="validated-")
+    runs.write_validated(validated, f"{tables}/quarantine", f"{tables}/clean")
+    bad = spark.read.parquet(f"{tables}/quarantine")
+    good = spark.read.parquet(f"{tables}/clean")
+    assert bad.count() == validated.filter("reason IS NOT NULL").count() > 0
+    assert good.count() == validated.filter("reason IS NULL").count() > 0
+    assert "reason" not in good.columns
+    assert {r.reason for r in bad.select("reason").distinct().collect()} <= {
+        "missing_status", "unknown_status", "end_before_start", "uncatalogued"}
