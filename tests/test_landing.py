@@ -99,3 +99,26 @@ def test_load_report_counts_header_only_files(spark):
     report = {r.table_name: (r.files, r.rows, r.null_keys) for r in landing.landing_load(landing_df).collect()}
     assert report["categories"] == (2, 2, 1)
     assert report["orders"] == (0, 0, 0)
+
+
+def test_landing_lines_from_files_round_trip(spark, tmp_path):
+    import os
+
+    import pandas as pd
+
+    from lakeops.sources.files import landing_lines_from_files
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    frame = pd.read_parquet(os.path.join(root, "landing_lines.parquet")).sort_values(["file_name", "line_no"])
+    for i, (name, part) in enumerate(frame.groupby("file_name")):
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        ending = b"\r\n" if i % 3 == 0 else b"\n"
+        body = ending.join(bytes(x) for x in part.line)
+        path.write_bytes(body + (ending if i % 2 == 0 else b""))
+    read = landing_lines_from_files(spark, str(tmp_path))
+    got = sorted((r.file_name, r.line_no, bytes(r.line)) for r in read.collect())
+    expected = sorted((f, int(n), bytes(x)) for f, n, x in zip(frame.file_name, frame.line_no, frame.line))
+    assert got == expected
+    from_files = landing.orders_by_name(read).collect()
+    from_table = landing.orders_by_name(spark.read.parquet(os.path.join(root, "landing_lines.parquet"))).collect()
+    assert sorted(from_files, key=repr) == sorted(from_table, key=repr)
