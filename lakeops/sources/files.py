@@ -4,9 +4,10 @@ The landing readers work on a table of ``file_name, line_no, line`` rows (the by
 one line, without its terminator). This module builds that table from a folder of files
 as they arrive from source systems: each file is read whole by the ``binaryFile`` source
 (one row per file, so files are the unit of parallelism and each must stay under the
-2 GB limit of one binary value), and its bytes are cut on line feeds inside the row. The cut goes through ISO-8859-1, which maps every byte to one
-character and back, so UTF-8 and Latin-1 files alike keep their exact bytes; decoding
-with the folder's charset happens later, in the readers.
+2 GB limit of one binary value), and its bytes are cut on line feeds inside the row.
+The cut goes through ISO-8859-1, which maps every byte to one character and back, so
+UTF-8 and Latin-1 files alike keep their exact bytes; decoding with the folder's charset
+happens later, in the readers.
 """
 
 from __future__ import annotations
