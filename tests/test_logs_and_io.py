@@ -213,3 +213,69 @@ def test_profile_formats_and_validated_tables(spark, sf_tiny):
     assert "reason" not in good.columns
     assert {r.reason for r in bad.select("reason").distinct().collect()} <= {
         "missing_status", "unknown_status", "end_before_start", "uncatalogued"}
+
+
+def test_merge_matches_pandas_on_whole_history(spark, sf_small):
+    import pandas as pd
+
+    history = read_table(spark, sf_small, "runs_target")
+    hist = history.toPandas()
+    sample = hist.sample(n=300, random_state=5).reset_index(drop=True)
+    # Made-up launcher reports: some restate sampled runs (padded names, a later second
+    # fraction, changed status), some compete for one key, some are unknown runs.
+    rows = []
+    for i, r in sample.iterrows():
+        status = None if i % 7 == 0 else ["SUCCESS", "FAILED", "ABORTED"][i % 3]
+        ended = None if i % 5 == 0 else r.started_at + pd.Timedelta(seconds=60 + i)
+        started = r.started_at.floor("s") + pd.Timedelta(microseconds=(i * 7919) % 1_000_000)
+        name = f"log_{i:04d}.log"
+        rows.append((name, r.process + (" " if i % 4 == 0 else ""), r.module, r.sequence, started, ended, status,
+                     None if i % 6 == 0 else r.run_date))
+        if i % 10 == 0:
+            rows.append((f"zz_{name}", r.process, r.module, r.sequence, r.started_at, None, "ABORTED", r.run_date))
+    for i in range(20):
+        rows.append((f"new_{i}.log", f"NEW_PROC_{i}", "LOAD", i, pd.Timestamp("2024-07-01 01:00:00") + pd.Timedelta(minutes=i),
+                     None, "SUCCESS", None if i % 2 else pd.Timestamp("2024-06-30").date()))
+    rows.append(("null_seq.log", "X", "LOAD", None, pd.Timestamp("2024-07-02"), None, "SUCCESS", None))
+    cols = ["file_name", "process", "module", "sequence", "started_at", "ended_at", "status", "run_date"]
+    records = spark.createDataFrame(
+        [tuple(None if pd.isna(v) else (v.to_pydatetime() if isinstance(v, pd.Timestamp) else v) for v in r)
+         for r in rows],
+        "file_name string, process string, module string, sequence int, started_at timestamp_ntz, "
+        "ended_at timestamp_ntz, status string, run_date date")
+    rep = pd.DataFrame(rows, columns=cols)
+    rep = rep[rep.process.notna() & rep.module.notna() & rep.sequence.notna() & rep.started_at.notna()].copy()
+
+    def key(df):
+        return list(zip(df.process.str.strip(), df.module.str.strip(), df.sequence.astype("Int64"),
+                        pd.to_datetime(df.started_at).dt.floor("s")))
+
+    rep["k"] = key(rep)
+    latest = {r.k: r for r in rep.sort_values("file_name").itertuples(index=False)}
+
+    def pick(a, b):
+        return b if a is None or pd.isna(a) else a
+
+    hist["k"] = key(hist)
+    out = []
+    for r in hist.itertuples(index=False):
+        log = latest.get(r.k)
+        if log is None:
+            out.append((r.process, r.module, r.sequence, r.started_at, r.ended_at, r.status, r.run_date))
+        else:
+            out.append((r.process, r.module, r.sequence, r.started_at, pick(log.ended_at, r.ended_at),
+                        pick(log.status, r.status), pick(log.run_date, r.run_date)))
+    present = set(hist.k)
+    inserted = [k for k in latest if k not in present]
+    for k in inserted:
+        log = latest[k]
+        out.append((k[0], k[1], k[2], log.started_at, log.ended_at, log.status, log.run_date))
+    assert sum(1 for k in hist.k if k in latest) >= 250 and len(inserted) >= 20
+
+    def norm(row):
+        return tuple(None if (v is None or (not isinstance(v, str) and pd.isna(v))) else
+                     (pd.Timestamp(v).to_pydatetime() if isinstance(v, (pd.Timestamp, dt.datetime)) else
+                      (int(v) if isinstance(v, (int,)) or hasattr(v, "__index__") else v)) for v in row)
+
+    got = sorted((norm(tuple(r)) for r in logs.run_log_history_merge(records, history).collect()), key=repr)
+    assert got == sorted((norm(r) for r in out), key=repr)
