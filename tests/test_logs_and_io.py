@@ -6,6 +6,7 @@ All log text, names and numbers below are made up for the test.
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import os
 import tempfile
@@ -279,3 +280,7 @@ def test_merge_matches_pandas_on_whole_history(spark, sf_small):
 
     got = sorted((norm(tuple(r)) for r in logs.run_log_history_merge(records, history).collect()), key=repr)
     assert got == sorted((norm(r) for r in out), key=repr)
+
+    copies = collections.Counter(hist.k)
+    reconciled = {r.file_name: (r.history_rows, r.found) for r in logs.log_history_reconcile(records, history).collect()}
+    assert reconciled == {f: (copies[k], copies[k] > 0) for f, k in zip(rep.file_name, rep.k)}
