@@ -27,16 +27,36 @@ from ..session import checkpoint_root
 from .joins import join_with_small
 
 
+GLOBAL = ["_g"]
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def _with_group(left: DataFrame, right: DataFrame, group: list[str], how: str = "inner") -> DataFrame:
+    """``left`` joined with the per-group rows of ``right``. Without grouping keys ``right``
+    has at most one row, whose values are attached as literals (a join on a constant key
+    would be planned as a cross join)."""
+    if group != GLOBAL:
+        if how == "inner":
+            return join_with_small(left, right, group, "inner")
+        return left.join(right, group, how)
+    row = right.first()
+    extra = [f for f in right.schema.fields if f.name not in group]
+    if row is None:
+        if how == "inner":
+            return left.limit(0).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+        return left.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return left.select("*", *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in extra])
+
+
 def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 10_000,
                  max_collect: int = 1_000_000, bins: int = 1024, max_passes: int = 64) -> DataFrame:
     """One row per group of ``keys`` with ``n`` and ``median`` of the non-NULL ``value``:
     the middle value, or the mean of the two middle values for an even count."""
-    group = list(keys) or ["_g"]
+    group = list(keys) or GLOBAL
     values = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
     if not keys:
         values = values.withColumn("_g", F.lit(0))
@@ -47,7 +67,7 @@ def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 10_
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - width), min(1.0, 0.5 + width)], accuracy).alias("_b"))
     bounds = _checkpoint(sketch.select(*group, "n", F.col("_b")[0].alias("lo"), F.col("_b")[1].alias("hi")))
-    counted = join_with_small(values, bounds, group, "inner").groupBy(*group, "n", "lo", "hi").agg(
+    counted = _with_group(values, bounds, group).groupBy(*group, "n", "lo", "hi").agg(
         F.count(F.when(F.col("_v") < F.col("lo"), 1)).alias("below"),
         F.count(F.when((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")), 1)).alias("inside"))
     state = _checkpoint(counted.select(*group, "n", "lo", "hi", "below", "inside",
@@ -63,10 +83,15 @@ def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 10_
         state = _checkpoint(state.filter(~wide).unionByName(_narrow(values, big, group, bins, r1, r2)))
 
     open_groups = state.filter(F.col("m1").isNull())
-    joined = join_with_small(values, open_groups.select(*group, "lo", "hi"), group, "inner")
+    joined = _with_group(values, open_groups.select(*group, "lo", "hi"), group)
     inside = (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
     picked = joined.filter(inside).groupBy(*group).agg(F.array_sort(F.collect_list("_v")).alias("_mid"))
-    read = open_groups.join(picked, group, "left").select(
+    if group == GLOBAL:
+        # The one open group's numbers go to the collected bracket, not the other way round.
+        paired = _with_group(picked, open_groups.drop("m1", "m2"), group)
+    else:
+        paired = open_groups.join(picked, group, "left")
+    read = paired.select(
         *group, "n",
         F.get(F.col("_mid"), (r1 - F.col("below") - 1).cast("int")).alias("m1"),
         F.get(F.col("_mid"), (r2 - F.col("below") - 1).cast("int")).alias("m2"))
@@ -81,12 +106,12 @@ def _narrow(values: DataFrame, big: DataFrame, group: list[str], bins: int, r1,
     spread = F.col("hi") - F.col("lo")
     scaled = F.floor((F.col("_v") - F.col("lo")) / spread * F.lit(bins)).cast("int")
     bin_of = F.when(spread > 0, F.least(scaled, F.lit(bins - 1))).otherwise(F.lit(0))
-    within = join_with_small(values, big.select(*group, "lo", "hi"), group, "inner").filter(
+    within = _with_group(values, big.select(*group, "lo", "hi"), group).filter(
         (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
     hist = within.groupBy(*group, bin_of.alias("bin")).agg(
         F.count(F.lit(1)).alias("c"), F.min("_v").alias("vmin"), F.max("_v").alias("vmax"))
     order = Window.partitionBy(*group).orderBy("bin")
-    hist = hist.join(big.select(*group, "n", "below", "inside"), group).withColumn(
+    hist = _with_group(hist, big.select(*group, "n", "below", "inside"), group).withColumn(
         "upto", F.col("below") + F.sum("c").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     first = (F.col("upto") - F.col("c") < r1) & (r1 <= F.col("upto"))
     second = (F.col("upto") - F.col("c") < r2) & (r2 <= F.col("upto"))
