@@ -163,3 +163,28 @@ def test_scalar_helpers(spark):
     assert [r.m for r in rows] == ["PRC_0001", None, None, "PRC_9", None]
     assert [r.i for r in rows] == [dt.timedelta(seconds=90.5), dt.timedelta(seconds=-3.25), None,
                                    dt.timedelta(0), dt.timedelta(days=1)]
+
+
+def test_composite_keys_treat_null_as_empty_and_can_collide(spark):
+    import datetime as dt
+
+    from lakeops.functions.keys import composite_key, process_key
+    from lakeops.plans import runs as plans
+    df = spark.createDataFrame([("P ", "LOAD", 1), (None, "LOAD", 2), ("P", None, None)],
+                               "process string, module string, sequence int")
+    got = [r[0] for r in df.select(process_key()).collect()]
+    assert got == ["P _LOAD_1", "_LOAD_2", "P__"]
+    assert df.select(composite_key("process", "module", sep="=")).collect()[2][0] == "P="
+    # Made-up catalog and runs: 'AB'+'C' and 'A'+'BC' are the same listed key.
+    cat = spark.createDataFrame([("AB", "C", 1, "DLY03_X", None, None, None)],
+                                "process string, module string, sequence int, scheduler_job string, "
+                                "job_name string, launcher_job string, project string")
+    day = dt.date(2024, 3, 15)
+    history = spark.createDataFrame([("A", "BC", 1, None, None, "SUCCESS", day), ("AB", "C", 1, None, None, None, day),
+                                     ("ABC", "", 1, None, None, "FAILED", day), ("AB", "C", 1, None, None, "X",
+                                                                                  dt.date(2024, 3, 16))],
+                                    "process string, module string, sequence int, started_at timestamp_ntz, "
+                                    "ended_at timestamp_ntz, status string, run_date date")
+    rows = plans.batch_status(cat, history).collect()
+    assert [(r.key, r.process, r.status) for r in rows] == [("ABC", "A", "SUCCESS"), ("ABC", "AB", None),
+                                                           ("ABC", "ABC", "FAILED")]
