@@ -79,7 +79,7 @@ def path_lengths(arcs: DataFrame, best: str = "min", max_rounds: int = 64) -> Da
     raise RuntimeError(f"path lengths did not converge in {max_rounds} rounds")
 
 
-def peel_layers(arcs: DataFrame, nodes: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def peel_layers(arcs: DataFrame, nodes: DataFrame, max_rounds: int = 100_000, fold_every: int = 32) -> DataFrame:
     """Layer of every node by repeatedly removing the nodes with no remaining predecessor
     (Kahn's order, one DataFrame round per layer).
 
@@ -111,12 +111,19 @@ def peel_layers(arcs: DataFrame, nodes: DataFrame, max_rounds: int = 100_000) ->
         if frontier.isEmpty():
             break
         layers.append(frontier)
+        if len(layers) >= fold_every:
+            # Keep the plan of the placed nodes short however deep the graph is.
+            layers = [_checkpoint(_union_all(layers))]
     else:
         raise RuntimeError(f"layers did not finish in {max_rounds} rounds")
-    placed = layers[0]
-    for part in layers[1:]:
-        placed = placed.unionByName(part)
-    return all_nodes.join(placed, NODE, "left")
+    return all_nodes.join(_union_all(layers), NODE, "left")
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def cyclic_nodes(closure: DataFrame) -> DataFrame:
