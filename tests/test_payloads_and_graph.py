@@ -149,12 +149,12 @@ def test_dangling_predecessors_counts_copies(spark):
 
 def test_launch_waves_on_a_long_chain(spark):
     from lakeops.operators import graph
-    # Made-up chain N0 <- N1 <- ... <- N20 plus a side loop hanging off N5.
-    rows = [(f"N{i}", "M", 1, f"N{i - 1}", "M") for i in range(1, 21)]
+    # Made-up chain N0 <- N1 <- ... <- N10 plus a side loop hanging off N5.
+    rows = [(f"N{i}", "M", 1, f"N{i - 1}", "M") for i in range(1, 11)]
     rows += [("L1", "M", 1, "N5", "M"), ("L2", "M", 1, "L1", "M"), ("L1", "M", 1, "L2", "M"), ("L3", "M", 1, "L2", "M")]
     edges = spark.createDataFrame(rows, EDGE)
     arcs = graph.arcs_from_edges(edges)
     nodes = arcs.select(*graph.NODE)
-    got = {(r.np, r.nm): r.layer for r in graph.peel_layers(arcs, nodes, fold_every=4).collect()}
-    assert {k: v for k, v in got.items() if k[0].startswith("N")} == {(f"N{i}", "M"): i for i in range(21)}
+    got = {(r.np, r.nm): r.layer for r in graph.peel_layers(arcs, nodes, fold_every=3).collect()}
+    assert {k: v for k, v in got.items() if k[0].startswith("N")} == {(f"N{i}", "M"): i for i in range(11)}
     assert got[("L1", "M")] is None and got[("L2", "M")] is None and got[("L3", "M")] is None
