@@ -19,22 +19,31 @@ from pyspark.sql import functions as F
 from ..tables import SCHEMAS
 
 
-def column_bounds(df: DataFrame, column: str) -> tuple[int, int]:
-    """Least and greatest value of a numeric column (one aggregate), for choosing slices."""
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    return (int(row.lo) if row.lo is not None else 0, int(row.hi) if row.hi is not None else 0)
+def slice_bounds(spark: SparkSession, url: str, table: str, slice_column: str,
+                 properties: dict[str, str] | None = None) -> tuple[int, int]:
+    """Least and greatest value of the slice column, asked of the database in one query."""
+    query = f"(SELECT MIN({slice_column}) AS lo, MAX({slice_column}) AS hi FROM {table}) bounds"
+    row = spark.read.jdbc(url, query, properties=dict(properties or {})).first()
+    lo = int(row[0]) if row is not None and row[0] is not None else 0
+    hi = int(row[1]) if row is not None and row[1] is not None else lo
+    return lo, max(hi, lo)
 
 
 def read_control_table(spark: SparkSession, url: str, table: str, slice_column: str = "sequence",
-                       lower: int = 0, upper: int = 1_000_000, slices: int = 8,
+                       lower: int | None = None, upper: int | None = None, slices: int = 8,
                        properties: dict[str, str] | None = None, fetch_size: int = 10_000) -> DataFrame:
     """Read ``table`` in ``slices`` parallel range queries on ``slice_column``.
 
+    Without ``lower`` and ``upper`` the bounds are the column's least and greatest value.
     When the table name is a known control table, the result is cast to its declared
     schema, so the types do not depend on the database's own column types.
     """
+    if lower is None or upper is None:
+        lo, hi = slice_bounds(spark, url, table, slice_column, properties)
+        lower = lo if lower is None else lower
+        upper = hi if upper is None else upper
     props = {"fetchsize": str(fetch_size), **(properties or {})}
-    df = spark.read.jdbc(url, table, column=slice_column, lowerBound=lower, upperBound=upper,
+    df = spark.read.jdbc(url, table, column=slice_column, lowerBound=lower, upperBound=max(upper, lower + 1),
                          numPartitions=max(1, slices), properties=props)
     declared = SCHEMAS.get(table.split(".")[-1].lower())
     if declared is None:
