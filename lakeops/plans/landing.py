@@ -16,6 +16,7 @@ from ..sinks import writers
 from ..sources.landing import FolderSpec, bind_by_position, delimited_rows, read_delimited
 from ..session import fresh_work_dir
 from ..tables import read_table
+from .people import double_sql, fields_sql, int_sql
 
 # Declared column types of the six retail tables, bound by header name.
 RETAIL_SCHEMAS = {
@@ -176,10 +177,19 @@ def categories_avro_declared_job(spark: SparkSession, root: str) -> DataFrame:
     return writers.avro_read(spark, path, schema=CATEGORIES_AVRO_SCHEMA)
 
 
-# DuckDB statement of the same result, over views named after the tables -----------------
+# DuckDB statements of the same results, over views named after the tables -----------------
 
 LANDING_FILE_MANIFEST_SQL = """
 SELECT file_name, count(*) AS lines, sum(octet_length(line)) AS bytes, max(line_no) AS max_line_no
 FROM landing_lines
 GROUP BY 1
 """
+
+ORDER_QUANTITY_PROFILE_SQL = f"""
+SELECT order_id, count(order_id) AS line_count, min(quantity) AS min_quantity,
+       CAST(sum(CAST(quantity AS DECIMAL(38, 8))) AS DOUBLE) AS total_quantity, max(quantity) AS max_quantity
+FROM (SELECT {int_sql("nullif(f[1], '')")} AS order_id, {double_sql("nullif(f[4], '')")} AS quantity
+      FROM {fields_sql("order_details", ",")})
+GROUP BY order_id
+HAVING count(order_id) > 5 AND min(quantity) > 12
+"""

@@ -276,33 +276,33 @@ def characters_sentences_job(spark: SparkSession, root: str) -> DataFrame:
 
 # DuckDB statements of the same results, over views named after the tables -----------------
 
-def _fields_sql(folder: str, sep: str) -> str:
+def fields_sql(folder: str, sep: str) -> str:
     """Data lines of one UTF-8 landing folder split on an unquoted delimiter."""
     return (f"(SELECT file_name, line_no, string_split(decode(line), '{sep}') AS f FROM "
             f"(SELECT * FROM landing_lines WHERE starts_with(file_name, 'landing/{folder}/') AND line_no > 1))")
 
 
-def _int_sql(expr: str) -> str:
+def int_sql(expr: str) -> str:
     return f"CASE WHEN regexp_matches(trim({expr}), '^[+-]?[0-9]+$') THEN TRY_CAST(trim({expr}) AS INTEGER) END"
 
 
-def _double_sql(expr: str) -> str:
+def double_sql(expr: str) -> str:
     return (f"CASE WHEN regexp_matches(trim({expr}), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') "
             f"THEN TRY_CAST(trim({expr}) AS DOUBLE) END")
 
 
 PEOPLE_SQL = f"""
 SELECT nullif(f[1], '') AS id, nullif(f[2], '') AS name, nullif(f[3], '') AS phone, nullif(f[4], '') AS email,
-       nullif(f[5], '') AS hire_date, {_int_sql("nullif(f[6], '')")} AS age,
-       {_double_sql("nullif(f[7], '')")} AS salary, nullif(f[8], '') AS company_id
-FROM {_fields_sql("people", "|")}
+       nullif(f[5], '') AS hire_date, {int_sql("nullif(f[6], '')")} AS age,
+       {double_sql("nullif(f[7], '')")} AS salary, nullif(f[8], '') AS company_id
+FROM {fields_sql("people", "|")}
 """
 
 PEOPLE_UNTYPED_READ_SQL = f"""
 SELECT nullif(f[1], '') AS id, nullif(f[2], '') AS name, nullif(f[3], '') AS phone, nullif(f[4], '') AS email,
        nullif(f[5], '') AS hire_date, nullif(f[6], '') AS age, nullif(f[7], '') AS salary,
        nullif(f[8], '') AS company_id
-FROM {_fields_sql("people", "|")}
+FROM {fields_sql("people", "|")}
 """
 
 PEOPLE_FIRST_ROWS_SQL = f"""
@@ -315,8 +315,8 @@ QUALIFY rank <= 5
 
 TRANSACTIONS_SQL = f"""
 SELECT file_name, nullif(f[1], '') AS person_id, nullif(f[2], '') AS company_id,
-       {_double_sql("nullif(f[3], '')")} AS amount, nullif(f[4], '') AS txn_date
-FROM {_fields_sql("transactions", ",")}
+       {double_sql("nullif(f[3], '')")} AS amount, nullif(f[4], '') AS txn_date
+FROM {fields_sql("transactions", ",")}
 """
 
 AGE_SALARY_PROFILE_UNFILTERED_SQL = f"""
@@ -364,7 +364,7 @@ SELECT nullif(f[1], '') AS client_id, nullif(f[6], '') AS phone,
        CASE WHEN age IS NULL THEN NULL
             WHEN f[2] = 'MASCULINO' THEN CASE WHEN age >= 50 THEN 'PREMIUM' WHEN age >= 30 THEN 'TOP' ELSE 'REGULAR' END
             ELSE CASE WHEN age >= 40 THEN 'PREMIUM' WHEN age >= 25 THEN 'TOP' ELSE 'REGULAR' END END AS category
-FROM (SELECT f, {_int_sql("nullif(f[3], '')")} AS age FROM {_fields_sql("clients", ",")})
+FROM (SELECT f, {int_sql("nullif(f[3], '')")} AS age FROM {fields_sql("clients", ",")})
 """
 
 CHARACTERS_SQL = """
