@@ -193,3 +193,9 @@ FROM (SELECT {int_sql("nullif(f[1], '')")} AS order_id, {double_sql("nullif(f[4]
 GROUP BY order_id
 HAVING count(order_id) > 5 AND min(quantity) > 12
 """
+
+CATEGORIES_AVRO_DECLARED_SQL = f"""
+SELECT nullif(f[1], '') AS category_id, nullif(f[2], '') AS category_name, nullif(f[3], '') AS description,
+       CAST(NULL AS VARCHAR) AS picture
+FROM {fields_sql("categories", ",")}
+"""
