@@ -146,7 +146,7 @@ def payload_export_job(spark: SparkSession, root: str) -> DataFrame:
     return export
 
 
-# DuckDB statement of the same result, over views named after the tables -----------------
+# DuckDB statements of the same results, over views named after the tables -----------------
 
 PREDECESSOR_LISTS_SQL = """
 SELECT c.process, c.module,
@@ -156,3 +156,58 @@ FROM catalog_target c
 JOIN process_edges e ON c.process = e.process AND c.module = e.module AND c.sequence = e.sequence
 GROUP BY 1, 2
 """
+
+ORCHESTRATOR_PAYLOADS_SQL = """
+WITH per_name AS (
+  SELECT trim(process) AS process, trim(module) AS module, sequence, name, max(value) AS top
+  FROM process_parameters GROUP BY 1, 2, 3, 4
+), keyed AS (
+  SELECT process, module, sequence,
+         list(struct_pack(k := name, v := top) ORDER BY name)
+           FILTER (WHERE name NOT IN ('PRM_ENABLE_COEXISTENCE', 'PRM_ENABLE_ASYNC_FLAGS')) AS entries
+  FROM per_name GROUP BY 1, 2, 3
+)
+SELECT process, module, sequence,
+       CASE WHEN len(coalesce(entries, [])) > 0
+            THEN replace(CAST(to_json(map_from_entries(entries)) AS VARCHAR), '#RUN_DATE#', '2024-01-05') END AS payload
+FROM keyed
+"""
+
+JOB_PAYLOADS_SQL = """
+WITH matches AS (
+  SELECT c.process, c.module, c.sequence, c.project, p.name, p.value
+  FROM catalog_target c
+  JOIN process_parameters p
+    ON trim(p.process) = trim(c.process) AND trim(p.module) = trim(c.module) AND p.sequence = c.sequence
+  WHERE p.name LIKE 'PRM_%'
+    AND p.name NOT IN ('PRM_TARGET_FLAG_TIMEOUT', 'PRM_ENABLE_COEXISTENCE', 'PRM_ENABLE_ASYNC_FLAGS')
+), per_name AS (
+  SELECT process, module, sequence, project, name, max(value) AS top
+  FROM matches GROUP BY 1, 2, 3, 4, 5
+), objects AS (
+  SELECT process, module, sequence, project,
+         CAST(to_json(map_from_entries(list(struct_pack(k := name, v := top) ORDER BY name))) AS VARCHAR) AS obj
+  FROM per_name GROUP BY 1, 2, 3, 4
+), arrays AS (
+  SELECT process, module, sequence, project,
+         CAST(to_json([trim(process), trim(module), CAST(sequence AS VARCHAR), trim(project),
+                       string_agg(name || '=' || coalesce(value, ''), '%' ORDER BY name, coalesce(value, ''))])
+              AS VARCHAR) AS arr
+  FROM matches GROUP BY 1, 2, 3, 4
+)
+SELECT o.process, o.module, o.sequence, o.project,
+       replace(CASE WHEN coalesce(contains(trim(o.project), '.'), false) THEN a.arr ELSE o.obj END,
+               '#RUN_DATE#', '2024-01-05') AS payload
+FROM objects o
+JOIN arrays a ON a.process = o.process AND a.module = o.module AND a.sequence = o.sequence
+             AND a.project IS NOT DISTINCT FROM o.project
+"""
+
+PAYLOAD_EXPORT_SQL = f"""
+SELECT j.process, j.module, j.sequence, n.job_name, j.payload, pl.predecessors
+FROM ({JOB_PAYLOADS_SQL}) j
+LEFT JOIN (SELECT trim(process) AS tp, trim(module) AS tm, sequence AS ts, max(trim(job_name)) AS job_name
+           FROM catalog_target GROUP BY 1, 2, 3) n
+  ON n.tp = trim(j.process) AND n.tm = trim(j.module) AND n.ts = j.sequence
+LEFT JOIN ({PREDECESSOR_LISTS_SQL}) pl ON pl.process = j.process AND pl.module = j.module
+"""
