@@ -147,3 +147,29 @@ members AS (
 SELECT np AS process, nm AS module, ap || '_' || am AS cycle_id, size
 FROM ranked WHERE r = 1
 """
+
+# Layer peeling by recursion: a node is placed once every one of its predecessors is.
+LAUNCH_WAVES_SQL = """
+WITH RECURSIVE arcs AS (
+  SELECT DISTINCT process AS np, module AS nm, predecessor_process AS ap, predecessor_module AS am FROM process_edges
+), nodes AS (
+  SELECT process AS np, module AS nm FROM catalog_target
+  UNION SELECT np, nm FROM arcs
+  UNION SELECT ap, am FROM arcs
+), need AS (
+  SELECT np, nm, count(*) AS need FROM arcs GROUP BY 1, 2
+), placed(np, nm, wave) USING KEY (np, nm) AS (
+  SELECT n.np, n.nm, 0 FROM nodes n
+  WHERE NOT EXISTS (SELECT 1 FROM need WHERE need.np = n.np AND need.nm = n.nm)
+  UNION
+  SELECT a.np, a.nm, max(p.wave) + 1
+  FROM arcs a
+  JOIN recurring.placed p ON p.np = a.ap AND p.nm = a.am
+  JOIN need d ON d.np = a.np AND d.nm = a.nm
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.placed q WHERE q.np = a.np AND q.nm = a.nm)
+  GROUP BY a.np, a.nm, d.need
+  HAVING count(*) = d.need
+)
+SELECT n.np AS process, n.nm AS module, CAST(p.wave AS INTEGER) AS wave
+FROM nodes n LEFT JOIN placed p ON p.np = n.np AND p.nm = n.nm
+"""
