@@ -148,3 +148,29 @@ def run_log_history_merge_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(", ".join([
         "process string", "module string", "sequence int", "started_at timestamp_ntz", "ended_at timestamp_ntz",
         "status string", "run_date date"])).parquet(path)
+
+
+# DuckDB statement of the same result, over views named after the tables -----------------
+
+# A step line, for RE2: its multiline '$' stops only at a line feed, so the carriage return
+# of a CR LF line is matched explicitly.
+_STEP_LINE_RE2 = (r"(?m)^[ \t]*([0-9]+(?:\.[0-9]+)*)\.-[ \t]*\([ \t]*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})"
+                  r"[ \t]*\)[ \t]*->[ \t]*([^\r\n]*?)\.?[ \t]*\r?$")
+
+RUN_STEP_DURATIONS_SQL = """
+WITH parts AS (
+  SELECT file_name,
+         regexp_extract_all(content, '@STEP@', 1) AS steps,
+         regexp_extract_all(content, '@STEP@', 2) AS stamps,
+         regexp_extract_all(content, '@STEP@', 3) AS titles
+  FROM launcher_logs
+), rows AS (
+  SELECT file_name, CAST(i AS INTEGER) AS position, steps[i] AS step, titles[i] AS title,
+         CAST(stamps[i] AS TIMESTAMP) AS started_at
+  FROM parts, generate_series(1, len(steps)) AS g(i)
+)
+SELECT file_name, position, step, title, started_at,
+       CAST(date_diff('second', started_at, lead(started_at) OVER (PARTITION BY file_name ORDER BY position)) AS BIGINT)
+         AS seconds_to_next
+FROM rows
+""".replace("@STEP@", _STEP_LINE_RE2)
