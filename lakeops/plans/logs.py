@@ -174,3 +174,56 @@ SELECT file_name, position, step, title, started_at,
          AS seconds_to_next
 FROM rows
 """.replace("@STEP@", _STEP_LINE_RE2)
+
+
+# A return-code line ``NAME -> integer`` and a report line ``-> LABEL : value``, for RE2.
+_CODE_LINE_RE2 = r"(?m)^[ \t]*([A-Za-z][A-Za-z0-9_ ]*?)[ \t]*->[ \t]*(-?[0-9]+)[ \t]*\r?$"
+
+
+def _report_value_sql(label: str) -> str:
+    return rf"nullif(regexp_extract(content, '(?m)^[ \t]*->[ \t]*{label}[ \t]*:[ \t]*([^\r\n]*?)[ \t]*\r?$', 1), '')"
+
+
+_REPORT_COLUMNS_SQL = ",\n         ".join(f"{_report_value_sql(label)} AS {col}"
+                                        for label, col in parse.REPORT_LABELS.items())
+
+RUN_LOG_RECORDS_SQL = f"""
+WITH report AS (
+  SELECT file_name,
+         {_REPORT_COLUMNS_SQL},
+         regexp_extract_all(content, '{_CODE_LINE_RE2}', 1) AS names,
+         regexp_extract_all(content, '{_CODE_LINE_RE2}', 2) AS vals
+  FROM launcher_logs
+), code_lines AS (
+  SELECT file_name, i, names[i] AS name, TRY_CAST(vals[i] AS INTEGER) AS v
+  FROM report, generate_series(1, len(names)) AS g(i)
+), firsts AS (
+  SELECT file_name, name, arg_min(v, i) AS v, min(i) AS i FROM code_lines GROUP BY 1, 2
+), codes AS (
+  SELECT file_name,
+         map_from_entries(list(struct_pack(k := name, v := v) ORDER BY i) FILTER (WHERE name <> 'EXIT CODE')) AS rc,
+         max(v) FILTER (WHERE name = 'EXIT CODE') AS exit_code
+  FROM firsts GROUP BY 1
+)
+SELECT r.file_name, r.process, r.module, TRY_CAST(r.sequence AS INTEGER) AS sequence, r.job_name,
+       TRY_CAST(r.run_date AS DATE) AS run_date, TRY_CAST(r.started_at AS TIMESTAMP) AS started_at,
+       TRY_CAST(r.ended_at AS TIMESTAMP) AS ended_at,
+       nullif(regexp_extract(r.status_text, '^(-?[0-9]+)[ \t]*\\((.*)\\)$', 2), '') AS status,
+       TRY_CAST(nullif(regexp_extract(r.status_text, '^(-?[0-9]+)[ \t]*\\((.*)\\)$', 1), '') AS INTEGER) AS status_code,
+       r.run_type,
+       CASE WHEN cardinality(c.rc) > 0 THEN c.rc END AS return_codes,
+       c.exit_code
+FROM report r LEFT JOIN codes c ON c.file_name = r.file_name
+"""
+
+LOG_HISTORY_RECONCILE_SQL = f"""
+SELECT l.file_name, l.process, l.module, l.sequence, l.started_at,
+       coalesce(c.n, 0) AS history_rows, coalesce(c.n, 0) > 0 AS found
+FROM ({RUN_LOG_RECORDS_SQL}) l
+LEFT JOIN (SELECT trim(process) AS p, trim(module) AS m, sequence AS s, date_trunc('second', started_at) AS t,
+                  count(*) AS n
+           FROM runs_target GROUP BY 1, 2, 3, 4) c
+  ON c.p = trim(l.process) AND c.m = trim(l.module) AND c.s = l.sequence
+ AND c.t = date_trunc('second', l.started_at)
+WHERE l.process IS NOT NULL AND l.module IS NOT NULL AND l.sequence IS NOT NULL AND l.started_at IS NOT NULL
+"""

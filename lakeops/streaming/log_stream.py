@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans.logs import run_log_records
+from ..plans.logs import RUN_LOG_RECORDS_SQL, run_log_records
 from ..session import fresh_work_dir
 from ..tables import SCHEMAS
 
@@ -40,3 +40,8 @@ def log_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_work_dir(spark, "log_stream")
     ingest_log_files(spark, root, f"{out}/records", f"{out}/checkpoint", file_glob="launcher_logs.parquet")
     return read_records(spark, f"{out}/records")
+
+
+# DuckDB statement of the final table, over views named after the tables: every file's
+# run record, once.
+LOG_STREAM_INGEST_SQL = RUN_LOG_RECORDS_SQL
