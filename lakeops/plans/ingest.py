@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import normalised_status
 from ..session import fresh_work_dir
 from ..tables import SCHEMAS, read_table
-from .runs import validate_runs
+from .runs import RUN_HISTORY_VALIDATE_SQL, validate_runs
 
 RUN_COLUMNS = ["process", "module", "sequence", "started_at", "ended_at", "status", "run_date"]
 
@@ -49,3 +49,12 @@ def run_history_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     ingest_runs(read_table(spark, root, "runs_target"), read_table(spark, root, "catalog_target"),
                 f"{out}/clean", f"{out}/quarantine")
     return spark.read.schema(SCHEMAS["runs_target"]).parquet(f"{out}/clean").select(*RUN_COLUMNS)
+
+
+# DuckDB statement of the clean table, over views named after the tables -------------------
+
+RUN_HISTORY_INGEST_SQL = f"""
+SELECT DISTINCT process, module, sequence, started_at, ended_at, upper(trim(status)) AS status, run_date
+FROM ({RUN_HISTORY_VALIDATE_SQL})
+WHERE reason IS NULL
+"""
