@@ -227,3 +227,25 @@ LEFT JOIN (SELECT trim(process) AS p, trim(module) AS m, sequence AS s, date_tru
  AND c.t = date_trunc('second', l.started_at)
 WHERE l.process IS NOT NULL AND l.module IS NOT NULL AND l.sequence IS NOT NULL AND l.started_at IS NOT NULL
 """
+
+RUN_LOG_HISTORY_MERGE_SQL = f"""
+WITH reported AS (
+  SELECT *, trim(process) AS kp, trim(module) AS km, date_trunc('second', started_at) AS ks,
+         row_number() OVER (PARTITION BY trim(process), trim(module), sequence, date_trunc('second', started_at)
+                            ORDER BY file_name DESC) AS rn
+  FROM ({RUN_LOG_RECORDS_SQL}) rec
+  WHERE process IS NOT NULL AND module IS NOT NULL AND sequence IS NOT NULL AND started_at IS NOT NULL
+), latest AS (SELECT * FROM reported WHERE rn = 1)
+SELECT h.process, h.module, h.sequence, h.started_at,
+       coalesce(l.ended_at, h.ended_at) AS ended_at, coalesce(l.status, h.status) AS status,
+       coalesce(l.run_date, h.run_date) AS run_date
+FROM runs_target h
+LEFT JOIN latest l ON l.kp = trim(h.process) AND l.km = trim(h.module) AND l.sequence = h.sequence
+                  AND l.ks = date_trunc('second', h.started_at)
+UNION ALL
+SELECT l.kp, l.km, l.sequence, l.started_at, l.ended_at, l.status, l.run_date
+FROM latest l
+WHERE NOT EXISTS (SELECT 1 FROM runs_target h
+                  WHERE trim(h.process) = l.kp AND trim(h.module) = l.km AND h.sequence = l.sequence
+                    AND date_trunc('second', h.started_at) = l.ks)
+"""
