@@ -7,8 +7,8 @@ rarest words of their sketches (the pigeonhole principle). Documents of like siz
 meet in such a word are compared exactly.
 
 Equal sets count as one class throughout. In a group that shares a sketch word, members are compared with a few
-leaders at a time, and only while the group still spans several components, so a large group of near copies costs
-about one comparison for each member and no link between components is lost.
+leaders at a time (1, then 32, then 1,024), and only while the group still spans several components. A large group of
+near copies so costs about one comparison for each member, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from lakeops.tables import read_table
 
 SHINGLE = 5
 RANGE_WORDS = 4_000_000
-LEADERS = 8
+LEADERS = 32
 _BLOCK_WORDS = 2_000_000
 _TABLE_BITS = np.uint64(63)
 
@@ -225,7 +225,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         links = (found if links is None else links.union(found)).checkpoint()
         labels = connected_components(links)
         members = members.drop("label")
-        done, until = until, until + LEADERS
+        done, until = until, until * LEADERS
 
     empty = documents.sparkSession.createDataFrame([], "node long, component long")
     joined = classes.join(labels if labels is not None else empty, F.col("class") == F.col("node"), "left").select(
