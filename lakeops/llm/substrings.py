@@ -5,7 +5,8 @@ but those of the smallest doc_id are marked; marked windows merge into maximal i
 
 A row per window would cost more in overhead than in content, so the hashes travel in blocks: each task sends
 one block to each hash range. A window that several documents of a task share is sent once, so a passage that
-a large part of the corpus repeats does not gather in one range.
+a large part of the corpus repeats does not gather in one range. Seven bytes of a hash travel, as its range tells the
+rest.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.llm.words import window_hashes, word_bounds, word_hashes
+from lakeops.llm.words import mix, window_hashes, word_bounds, word_hashes
 from lakeops.tables import read_table
 
 WINDOW = 13
-RANGE_WINDOWS = 4_000_000
-_BLOCK_WINDOWS = 2_000_000
+RANGE_WINDOWS = 2_000_000
+_BLOCK_WINDOWS = 1_000_000
 _BLOCK = "part int, docs binary, hashes binary"
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -32,6 +33,18 @@ def _windows(text: bytes) -> np.ndarray:
     return window_hashes(word_hashes(data, *word_bounds(data)), WINDOW)
 
 
+def _packed(hashes: np.ndarray) -> np.ndarray:
+    """The upper seven bytes of each hash."""
+    return (hashes >> np.uint64(8)).view(np.uint8).reshape(-1, 8)[:, :7]
+
+
+def _unpacked(blocks: list[bytes]) -> np.ndarray:
+    upper = np.frombuffer(b"".join(blocks), np.uint8).reshape(-1, 7)
+    out = np.zeros((len(upper), 8), np.uint8)
+    out[:, :7] = upper
+    return out.view(np.uint64).ravel()
+
+
 def _blocks(parts: np.ndarray, docs: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(parts, kind="stable")
     parts, docs, hashes = parts[order], docs[order], hashes[order]
@@ -39,7 +52,7 @@ def _blocks(parts: np.ndarray, docs: np.ndarray, hashes: np.ndarray) -> pa.Recor
     ends = np.r_[cuts[1:], len(parts)]
     return pa.RecordBatch.from_arrays(
         [pa.array(parts[cuts].astype(np.int32)), pa.array([docs[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-         pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())], ["part", "docs", "hashes"])
+         pa.array([_packed(hashes[a:b]).tobytes() for a, b in zip(cuts, ends)], pa.binary())], ["part", "docs", "hashes"])
 
 
 def _later(docs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -59,13 +72,14 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
 
         def block() -> pa.RecordBatch:
             doc, value = np.concatenate(docs), np.concatenate(hashes)
+            part = (mix(value) % np.uint64(ranges)).astype(np.int32)
             order = np.argsort(value)
-            doc, value = doc[order], value[order]
-            later = _later(doc, value)
-            part = (value % np.uint64(ranges)).astype(np.int32)
-            part[later] = -1 - doc[later] % ranges  # already decided
-            once = later | np.r_[True, (value[1:] != value[:-1]) | (doc[1:] != doc[:-1])]
-            return _blocks(part[once], doc[once], value[once])
+            by_hash, owner = value[order], doc[order]
+            later = _later(owner, by_hash)
+            part[order[later]] = -1 - owner[later] % ranges  # already decided
+            sent = np.zeros(len(doc), bool)  # the blocks stay in the order of the documents, which compresses well
+            sent[order] = later | np.r_[True, (by_hash[1:] != by_hash[:-1]) | (owner[1:] != owner[:-1])]
+            return _blocks(part[sent], doc[sent], value[sent])
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -82,7 +96,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         doc = np.frombuffer(b"".join(table["docs"].to_pylist()), np.int64)
-        value = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
+        value = _unpacked(table["hashes"].to_pylist())
         if table["part"][0].as_py() >= 0:
             order = np.argsort(value)
             doc, value = doc[order], value[order]
@@ -92,7 +106,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
         doc, value = doc[order], value[order]
         cuts = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]) if len(doc) else np.zeros(0, int)
         return pa.table({"doc_id": pa.array(doc[cuts]), "repeated": pa.array(
-            [value[a:b].tobytes() for a, b in zip(cuts, np.r_[cuts[1:], len(doc)])], pa.binary())})
+            [_packed(value[a:b] << np.uint64(8)).tobytes() for a, b in zip(cuts, np.r_[cuts[1:], len(doc)])], pa.binary())})
 
     return documents.select("doc_id", "text").mapInArrow(hash_all, _BLOCK).groupBy("part").applyInArrow(
         compare, "doc_id long, repeated binary")
@@ -113,7 +127,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 counts.append(len(words))
                 edges = np.zeros(0, int)
                 if marks.is_valid:
-                    hit = np.isin(_windows(text), np.frombuffer(b"".join(marks.as_py()), np.uint64))
+                    hit = np.isin(_windows(text) >> np.uint64(8), _unpacked(marks.as_py()))
                     change = np.zeros(len(words) + 1, np.int64)
                     change[:len(hit)] += hit
                     change[WINDOW:WINDOW + len(hit)] -= hit
