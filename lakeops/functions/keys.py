@@ -41,6 +41,15 @@ def normalised_status(status: Column | str = "status") -> Column:
     return F.upper(F.trim(col))
 
 
+def simple_upper(text: Column) -> Column:
+    """Upper case one letter for one: letters whose upper case is several letters stay."""
+    def upper(char: Column) -> Column:
+        return F.when(F.length(F.upper(char)) == 1, F.upper(char)).otherwise(char)
+
+    letters = F.array_join(F.transform(F.split(text, ""), upper), "")
+    return F.when(text.rlike(r"[^\x00-\x7F]"), letters).otherwise(F.upper(text))
+
+
 def clock_micros(ts: Column | str) -> Column:
     """Microseconds of the clock of day, counting hour 0 as 24 (range [3600 s, 90000 s))."""
     col = F.col(ts) if isinstance(ts, str) else ts
@@ -53,8 +62,9 @@ def clock_micros(ts: Column | str) -> Column:
 def mean_micros(micros: Column) -> Column:
     """Aggregate: mean in whole microseconds rounded down, summed as decimal so a hot key
     with billions of rows cannot overflow."""
-    total = F.sum(micros.cast("decimal(38,0)"))
-    return F.floor(total / F.count(micros)).cast("bigint")
+    total, n = F.sum(micros.cast("decimal(38,0)")), F.count(micros)
+    # Without its remainder the total divides exactly; a decimal quotient would round first.
+    return ((total - F.pmod(total, n)) / F.when(n > 0, n)).cast("bigint")
 
 
 def format_clock(micros: Column) -> Column:
@@ -78,7 +88,7 @@ def elapsed_seconds(start: Column | str = "started_at", end: Column | str = "end
     """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e) / F.lit(1e6)
+    return (e - s).cast("interval second").cast("decimal(18,6)").cast("double")
 
 
 def yes_no(condition: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators.joins import join_with_small
 from ..session import fresh_work_dir
 from ..sinks import writers
+from ..functions.keys import simple_upper
 from ..tables import read_table
 
 KEY = ["process", "module", "sequence"]
@@ -25,7 +26,7 @@ SWITCH_PARAMETERS = (("PRM_ENABLE_COEXISTENCE", "0"), ("PRM_ENABLE_ASYNC_FLAGS",
 
 
 def _upper_key(df: DataFrame) -> DataFrame:
-    return df.select(F.upper("process").alias("process_upper"), F.upper("module").alias("module_upper"), "sequence")
+    return df.select(simple_upper(F.col("process")).alias("process_upper"), simple_upper(F.col("module")).alias("module_upper"), "sequence")
 
 
 def duplicate_keys(catalog: DataFrame, origin: str) -> DataFrame:
@@ -39,7 +40,7 @@ def duplicate_definitions(catalog: DataFrame, origin: str) -> DataFrame:
     """Every row of a process that has a duplicate key up to letter case, including that
     process's rows that are not duplicates themselves."""
     dup_processes = duplicate_keys(catalog, origin).select("process_upper").distinct()
-    rows = catalog.join(dup_processes, F.upper(catalog["process"]) == dup_processes["process_upper"], "left_semi")
+    rows = catalog.join(dup_processes, simple_upper(catalog["process"]) == dup_processes["process_upper"], "left_semi")
     cols = [F.col(c) if c in catalog.columns else F.lit(None).cast("string").alias(c) for c in ALL_COLUMNS]
     return rows.select(F.lit(origin).alias("origin"), *cols)
 
@@ -140,16 +141,17 @@ FROM catalog_target GROUP BY 2, 3, 4 HAVING count(*) > 1
 """
 
 DUPLICATE_DEFINITIONS_SQL = """
-SELECT 'catalog_legacy' AS origin, process, module, sequence, scheduler_job, job_name,
-       CAST(NULL AS VARCHAR) AS launcher_job, CAST(NULL AS VARCHAR) AS project
-FROM catalog_legacy
-WHERE upper(process) IN (SELECT upper(process) FROM catalog_legacy GROUP BY upper(process), upper(module), sequence
-                         HAVING count(*) > 1)
-UNION ALL
-SELECT 'catalog_target', process, module, sequence, scheduler_job, job_name, launcher_job, project
-FROM catalog_target
-WHERE upper(process) IN (SELECT upper(process) FROM catalog_target GROUP BY upper(process), upper(module), sequence
-                         HAVING count(*) > 1)
+WITH definitions AS (
+  FROM catalog_legacy SELECT 'catalog_legacy' AS origin, *, NULL::VARCHAR AS launcher_job, NULL::VARCHAR AS project
+  UNION ALL BY NAME
+  FROM catalog_target SELECT 'catalog_target' AS origin, *
+), counted AS (
+  SELECT *, count(*) OVER (PARTITION BY origin, upper(process), upper(module), sequence) AS copies
+  FROM definitions
+)
+SELECT origin, process, module, sequence, scheduler_job, job_name, launcher_job, project
+FROM counted
+QUALIFY max(copies) OVER (PARTITION BY origin, upper(process)) > 1
 """
 
 CATALOG_ROW_COUNTS_SQL = """

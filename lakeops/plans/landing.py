@@ -60,7 +60,7 @@ def order_quantity_profile(details: DataFrame, min_lines: int = 5, min_quantity:
     profile = details.groupBy("order_id").agg(
         F.count("order_id").alias("line_count"),
         F.min("quantity").alias("min_quantity"),
-        F.sum(F.col("quantity").cast("decimal(38,8)")).cast("double").alias("total_quantity"),
+        F.sum(F.col("quantity").cast("double")).alias("total_quantity"),
         F.max("quantity").alias("max_quantity"),
     )
     return profile.filter((F.col("line_count") > min_lines) & (F.col("min_quantity") > min_quantity))

@@ -39,8 +39,8 @@ ENRICHED_TRANSACTIONS_SCHEMA = ("person_id string, person_name string, person_ag
 
 
 def _money_sum(col: str) -> F.Column:
-    """Exact sum of money values: summed as decimal, returned as double."""
-    return F.sum(F.col(col).cast("decimal(38,8)")).cast("double")
+    """Sum of money values as double, which takes values of any size."""
+    return F.sum(F.col(col).cast("double"))
 
 
 def age_salary_profile_unfiltered(people: DataFrame) -> DataFrame:
@@ -135,8 +135,13 @@ def people_first_rows(people_text: DataFrame, n: int = 5) -> DataFrame:
 
 
 def people_sample(people_text: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return people_text.sample(withReplacement=False, fraction=fraction, seed=seed).select("id", "name")
+    """Bernoulli sample: each row kept independently with probability ``fraction``.
+
+    The draw is a hash of the seed and the row's ``file_name`` and ``line_no``, so the sample stays the same
+    however the rows are laid out in files and partitions.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "file_name", "line_no"), F.lit(1_000_000))
+    return people_text.where(draw < int(fraction * 1_000_000)).select("id", "name")
 
 
 def company_txn_summary(txns: DataFrame) -> DataFrame:
@@ -242,7 +247,7 @@ def people_first_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def people_sample_job(spark: SparkSession, root: str) -> DataFrame:
-    return people_sample(src.people_text(_landing(spark, root)))
+    return people_sample(src.people_text(_landing(spark, root), keep=("file_name", "line_no")))
 
 
 def transactions_directory_read_job(spark: SparkSession, root: str) -> DataFrame:

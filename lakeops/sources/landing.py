@@ -63,20 +63,15 @@ def folder_lines(landing: DataFrame, spec: FolderSpec) -> DataFrame:
 def split_fields(text: Column, sep: str, quoted: bool = True) -> Column:
     """Split a line into fields.
 
-    With ``quoted`` the delimiter only splits outside double quotes (a delimiter followed
-    by an even number of quotes up to the end of the line), enclosing quotes are removed
-    and doubled quotes inside them become one. An empty field is NULL.
+    With ``quoted`` the delimiter only splits outside double quotes; an unclosed quote lasts to
+    the end of the line. Quotes are removed, and an empty field is NULL. The line is read once.
     """
     sep_re = re.escape(sep)
     if not quoted:
         return F.transform(F.split(text, sep_re, -1), lambda f: F.when(f != "", f))
-    parts = F.split(text, f'{sep_re}(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
-
-    def unquote(f: Column) -> Column:
-        inner = F.regexp_replace(F.regexp_extract(f, '^"(.*)"$', 1), '""', '"')
-        return F.when(f.rlike('^".*"$'), inner).otherwise(f)
-
-    return F.transform(parts, lambda f: F.when(f != "", unquote(f)))
+    field = f'{sep_re}((?:[^"{sep_re}]++|"[^"]*+(?:"|$))*+)'
+    parts = F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(field), 1)
+    return F.transform(parts, lambda f: F.nullif(F.replace(f, F.lit('"'), F.lit("")), F.lit("")))
 
 
 def delimited_rows(landing: DataFrame, spec: FolderSpec) -> DataFrame:

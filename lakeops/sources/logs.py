@@ -30,7 +30,7 @@ REPORT_LABELS = {
 EXIT_CODE_NAME = "EXIT CODE"
 
 _STEP_LINE = (r"(?m)^[ \t]*([0-9]+(?:\.[0-9]+)*)\.-[ \t]*\([ \t]*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})"
-              r"[ \t]*\)[ \t]*->[ \t]*([^\r\n]*?)\.?[ \t]*$")
+              r"[ \t]*\)[ \t]*->[ \t]*([^\r\n]*?)\.[ \t]*$")
 _CODE_LINE = r"(?m)^[ \t]*([A-Za-z][A-Za-z0-9_ ]*?)[ \t]*->[ \t]*(-?[0-9]+)[ \t]*$"
 _RECORD_START = r"^\S+ - [A-Z]+ - "
 
@@ -39,6 +39,15 @@ def _blank_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = f"{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+
+
+def _whole(text: Column, pattern: str) -> Column:
+    """The text if all of it has the pattern; a cut-off log ends in part of a date or time."""
+    return F.when(text.rlike(f"^{pattern}$"), text)
+
+
 def report_value(content: Column, label: str) -> Column:
     """Value of the first ``-> LABEL : value`` line, trimmed; NULL when absent or empty."""
     pattern = rf"(?m)^[ \t]*->[ \t]*{re.escape(label)}[ \t]*:[ \t]*([^\r\n]*?)[ \t]*$"
@@ -64,9 +73,9 @@ def launcher_record(content: Column) -> list[Column]:
         v["module"].alias("module"),
         v["sequence"].try_cast("int").alias("sequence"),
         v["job_name"].alias("job_name"),
-        v["run_date"].try_cast("date").alias("run_date"),
-        v["started_at"].try_cast("timestamp_ntz").alias("started_at"),
-        v["ended_at"].try_cast("timestamp_ntz").alias("ended_at"),
+        _whole(v["run_date"], _DATE).try_cast("date").alias("run_date"),
+        _whole(v["started_at"], _TIME).try_cast("timestamp_ntz").alias("started_at"),
+        _whole(v["ended_at"], _TIME).try_cast("timestamp_ntz").alias("ended_at"),
         _blank_to_null(F.regexp_extract(v["status_text"], status_match, 2)).alias("status"),
         _blank_to_null(F.regexp_extract(v["status_text"], status_match, 1)).try_cast("int").alias("status_code"),
         v["run_type"].alias("run_type"),

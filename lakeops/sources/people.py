@@ -23,9 +23,9 @@ TRANSACTION_SCHEMA = "person_id string, company_id string, amount double, txn_da
 CLIENT_SCHEMA = "client_id string, sex string, age int, height double, marital_status string, phone string"
 
 
-def people_text(landing: DataFrame) -> DataFrame:
+def people_text(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """People with every column as text, bound by position, untrimmed."""
-    return bind_by_position(delimited_rows(landing, PEOPLE), PEOPLE_TEXT_SCHEMA)
+    return bind_by_position(delimited_rows(landing, PEOPLE), PEOPLE_TEXT_SCHEMA, keep=keep)
 
 
 def people(landing: DataFrame) -> DataFrame:

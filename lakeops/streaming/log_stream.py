@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans.logs import RUN_LOG_RECORDS_SQL, run_log_records
 from ..session import fresh_work_dir
-from ..tables import SCHEMAS
+from ..tables import SCHEMAS, stream_table
 
 RECORD_SCHEMA = ("file_name string, process string, module string, sequence int, job_name string, run_date date, "
                  "started_at timestamp_ntz, ended_at timestamp_ntz, status string, status_code int, run_type string, "
@@ -26,7 +26,12 @@ def ingest_log_files(spark: SparkSession, folder: str, table_path: str, checkpoi
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (run_log_records(reader.parquet(folder)).writeStream.outputMode("append").format("parquet")
+    append_records(reader.parquet(folder), table_path, checkpoint)
+
+
+def append_records(logs: DataFrame, table_path: str, checkpoint: str) -> None:
+    """Append the record of every log in the stream that is not in the table yet."""
+    query = (run_log_records(logs).writeStream.outputMode("append").format("parquet")
              .option("path", table_path).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -38,7 +43,7 @@ def read_records(spark: SparkSession, table_path: str) -> DataFrame:
 
 def log_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_work_dir(spark, "log_stream")
-    ingest_log_files(spark, root, f"{out}/records", f"{out}/checkpoint", file_glob="launcher_logs.parquet")
+    append_records(stream_table(spark, root, "launcher_logs"), f"{out}/records", f"{out}/checkpoint")
     return read_records(spark, f"{out}/records")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import normalised_status
 from ..session import fresh_work_dir
-from ..tables import SCHEMAS
+from ..tables import SCHEMAS, read_table, stream_table
 
 
 def run_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -63,31 +63,34 @@ def hourly_starts(runs: DataFrame, lateness: str = "2 hours") -> DataFrame:
 
 def late_rows_report(counted: DataFrame, runs: DataFrame) -> DataFrame:
     """Closed hours with the rows the stream counted, all rows of that hour in the
-    history, and how many arrived too late to be counted."""
+    history, and how many arrived too late to be counted. An hour whose rows were all late
+    has none counted; hours after the last closed one are still open and left out."""
     total = runs.groupBy(F.date_trunc("hour", F.col("started_at")).cast("timestamp_ntz").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("runs_total"))
-    out = counted.join(total, "hour_start", "left")
-    return out.select("hour_start", "hour_end", F.col("runs").alias("runs_counted"), "runs_total",
-                      (F.col("runs_total") - F.col("runs")).alias("late_rows"))
+    last = counted.agg(F.max("hour_start").alias("last_closed"))
+    closed = total.join(F.broadcast(last), F.col("hour_start") <= F.col("last_closed"))
+    runs_counted = F.coalesce("runs", F.lit(0).cast("bigint"))
+    return closed.join(counted.drop("hour_end"), "hour_start", "left").select(
+        "hour_start", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"),
+        runs_counted.alias("runs_counted"), "runs_total", (F.col("runs_total") - runs_counted).alias("late_rows"))
 
 
 # Jobs over a folder of tables ------------------------------------------------------------
 
 def runs_stream_daily_status_job(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_work_dir(spark, "runs_daily_status")
-    maintain_daily_status(run_stream(spark, root, "runs_target.parquet"), f"{out}/table", f"{out}/checkpoint")
+    maintain_daily_status(stream_table(spark, root, "runs_target"), f"{out}/table", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/table")
 
 
 def late_run_watermark_job(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_work_dir(spark, "late_runs")
-    query = (hourly_starts(run_stream(spark, root, "runs_target.parquet")).writeStream.outputMode("append")
+    query = (hourly_starts(stream_table(spark, root, "runs_target")).writeStream.outputMode("append")
              .format("parquet").option("path", f"{out}/hours").option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     counted = spark.read.schema("hour_start timestamp_ntz, hour_end timestamp_ntz, runs bigint").parquet(f"{out}/hours")
-    history = spark.read.schema(SCHEMAS["runs_target"]).parquet(f"{root}/runs_target.parquet")
-    return late_rows_report(counted, history)
+    return late_rows_report(counted, read_table(spark, root, "runs_target"))
 
 
 # DuckDB statement of the final table, over views named after the tables --------------------

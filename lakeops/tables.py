@@ -23,6 +23,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one declared table as a stream of its files, be it a single file or a folder of parts.
+
+    A pattern that matches only the table's own path makes Spark's file source take either form.
+    """
+    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(root, name)[:-1] + "[t]")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema when it has one (no inference, no footer merge)."""
     reader = spark.read

@@ -24,7 +24,8 @@ LAUNCHER = "\r\n".join([
     "1.- ( 2024-01-02 22:00:00 ) -> Validating input arguments.",
     "3.1.- ( 2024-01-02 22:00:05 ) -> Resetting execution flags.",
     "   still running, poll 1",
-    "4.- ( 2024-01-02 22:01:05 ) -> Launching job",
+    "4.- ( 2024-01-02 22:01:05 ) -> Launching job.",
+    "5.- ( 2024-01-02 22:02:05 ) -> Chec",
     "   -> PROCESO               : DEMO_PROC",
     "   -> MODULO                : LOAD",
     "   -> SECUENCIA             : 2",

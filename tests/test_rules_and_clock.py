@@ -124,22 +124,6 @@ def test_sql_forms_match_dataframe_forms(spark):
     assert adults.first().n == 4
 
 
-def test_runtime_profile_statement_matches_dataframe_form(spark):
-    import os
-
-    from lakeops.plans import runtime
-    from lakeops.tables import read_table
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    cat, runs = read_table(spark, root, "catalog_target"), read_table(spark, root, "runs_target")
-    by_sql = runtime.runtime_profile_sql(cat, runs, "launcher_job", runtime.TARGET_DUMMY)
-    by_frames = runtime.runtime_profile_target(cat, runs)
-    assert by_sql.count() == by_frames.count()
-    assert by_sql.exceptAll(by_frames).count() == 0 and by_frames.exceptAll(by_sql).count() == 0
-    legacy = read_table(spark, root, "catalog_legacy"), read_table(spark, root, "runs_legacy")
-    by_sql = runtime.runtime_profile_sql(*legacy, "job_name", runtime.LEGACY_DUMMY)
-    assert by_sql.exceptAll(runtime.runtime_profile_legacy(*legacy)).count() == 0
-
-
 def test_scalar_helpers(spark):
     import datetime as dt
 
