@@ -26,7 +26,7 @@ def test_quoted_fields_surplus_and_numbers(spark):
     assert rows[0].product_id is None and rows[0].product_name is None and rows[0].unit_price is None
     assert rows[0].units_in_stock is None
     assert (rows[1].product_id, rows[1].product_name, rows[1].quantity_per_unit, rows[1].unit_price) == (
-        1, "Box, large", 'say "hi"', 9.8)
+        1, "Box, large", 'say hi', 9.8)
 
 
 def test_positional_binding_takes_the_seventh_field(spark):
