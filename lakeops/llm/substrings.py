@@ -63,7 +63,7 @@ def _later(docs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
-    """The hashes of each document's windows that a document with a smaller doc_id has too."""
+    """One row for each document with repeats: the hashes of its windows that a smaller doc_id has too."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = 1 + int(size / 6 / RANGE_WINDOWS)
 
@@ -102,14 +102,19 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
             doc, value = doc[order], value[order]
             later = _later(doc, value)
             doc, value = doc[later], value[later]
+        return pa.Table.from_batches([_blocks((doc % ranges).astype(np.int32), doc, value << np.uint64(8))])
+
+    def gather(table: pa.Table) -> pa.Table:
+        doc = np.frombuffer(b"".join(table["docs"].to_pylist()), np.int64)
+        value = _unpacked(table["hashes"].to_pylist())
         order = np.argsort(doc, kind="stable")
         doc, value = doc[order], value[order]
-        cuts = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]) if len(doc) else np.zeros(0, int)
+        cuts = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
         return pa.table({"doc_id": pa.array(doc[cuts]), "repeated": pa.array(
             [_packed(value[a:b] << np.uint64(8)).tobytes() for a, b in zip(cuts, np.r_[cuts[1:], len(doc)])], pa.binary())})
 
-    return documents.select("doc_id", "text").mapInArrow(hash_all, _BLOCK).groupBy("part").applyInArrow(
-        compare, "doc_id long, repeated binary")
+    marked = documents.select("doc_id", "text").mapInArrow(hash_all, _BLOCK).groupBy("part").applyInArrow(compare, _BLOCK)
+    return marked.groupBy("part").applyInArrow(gather, "doc_id long, repeated binary")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -127,7 +132,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 counts.append(len(words))
                 edges = np.zeros(0, int)
                 if marks.is_valid:
-                    hit = np.isin(_windows(text) >> np.uint64(8), _unpacked(marks.as_py()))
+                    hit = np.isin(_windows(text) >> np.uint64(8), _unpacked([marks.as_py()]))
                     change = np.zeros(len(words) + 1, np.int64)
                     change[:len(hit)] += hit
                     change[WINDOW:WINDOW + len(hit)] -= hit
@@ -141,8 +146,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                  pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "removed", "kept"])
 
-    marks = repeated_windows(documents).groupBy("doc_id").agg(F.collect_list("repeated").alias("repeated"))
-    joined = documents.select("doc_id", "text").join(marks, "doc_id", "left")
+    joined = documents.select("doc_id", "text").join(repeated_windows(documents), "doc_id", "left")
     return joined.mapInArrow(cut, f"doc_id long, n_words long, removed {SPANS}, kept string")
 
 
