@@ -119,6 +119,34 @@ def peel_layers(arcs: DataFrame, nodes: DataFrame, max_rounds: int = 100_000, fo
     return all_nodes.join(_union_all(layers), NODE, "left")
 
 
+def chain_totals(arcs: DataFrame, nodes: DataFrame, max_rounds: int = 100_000, fold_every: int = 32) -> DataFrame:
+    """Greatest total weight of a chain of predecessors that leads to each node.
+
+    ``nodes`` has columns ``np, nm, weight`` (every node once), ``arcs`` distinct arcs between them. Returns ``np, nm,
+    weight, before``: 0 without predecessors, else the greatest ``before + weight`` among them. Nodes on a loop, or
+    reachable from one, are left out. Each arc is used once, in the round after its predecessor is settled.
+    """
+    arcs, nodes = _checkpoint(arcs), _checkpoint(nodes)
+    need = _checkpoint(arcs.groupBy(*NODE).agg(F.count(F.lit(1)).alias("need")).join(nodes, NODE))
+    frontier = _checkpoint(nodes.join(need, NODE, "left_anti").withColumn("before", F.lit(0.0)))
+    settled, waiting = [frontier], None
+    for _ in range(max_rounds):
+        done = frontier.select(F.col("np").alias("ap"), F.col("nm").alias("am"),
+                               (F.col("before") + F.col("weight")).alias("before"))
+        fired = arcs.join(done, ANC).select(*NODE, F.lit(1).cast("long").alias("got"), "before")
+        fired = (fired if waiting is None else waiting.unionByName(fired)).groupBy(*NODE).agg(
+            F.sum("got").alias("got"), F.max("before").alias("before"))
+        counted = _checkpoint(fired.join(need, NODE))
+        frontier = counted.filter("got = need").select(*NODE, "weight", "before")
+        waiting = counted.filter("got < need").select(*NODE, "got", "before")
+        if frontier.isEmpty():
+            return _union_all(settled)
+        settled.append(frontier)
+        if len(settled) >= fold_every:
+            settled = [_checkpoint(_union_all(settled))]
+    raise RuntimeError(f"chains did not end in {max_rounds} rounds")
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:

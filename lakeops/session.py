@@ -6,7 +6,6 @@ session decides. ``build_session`` is offered for local runs and tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,8 +58,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path below the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/lakeops/{purpose}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/lakeops/{purpose}/{uuid.uuid4().hex}"

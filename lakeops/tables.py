@@ -16,6 +16,8 @@ SCHEMAS = {
     "launcher_logs": "file_name string, content string",
     "http_logs": "file_name string, content string",
     "landing_lines": "file_name string, line_no long, line binary",
+    "run_reports": (f"report_id long, delivery int, run_id long, kind string, {KEY}, event_at timestamp_ntz, "
+                    "status string"),
 }
 
 

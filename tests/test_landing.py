@@ -5,6 +5,8 @@ Every line below is made up for the test.
 
 from __future__ import annotations
 
+import pytest
+
 from lakeops.plans import landing
 from lakeops.sources import landing as src
 from lakeops.sources import people as people_src
@@ -101,7 +103,8 @@ def test_load_report_counts_header_only_files(spark):
     assert report["orders"] == (0, 0, 0)
 
 
-def test_landing_lines_from_files_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("ending", [b"\n", b"\r\n"])
+def test_landing_lines_from_files_round_trip(spark, tmp_path, ending):
     import os
 
     import pandas as pd
@@ -112,10 +115,9 @@ def test_landing_lines_from_files_round_trip(spark, tmp_path):
     for i, (name, part) in enumerate(frame.groupby("file_name")):
         path = tmp_path / name
         path.parent.mkdir(parents=True, exist_ok=True)
-        ending = b"\r\n" if i % 3 == 0 else b"\n"
         body = ending.join(bytes(x) for x in part.line)
         path.write_bytes(body + (ending if i % 2 == 0 else b""))
-    read = landing_lines_from_files(spark, str(tmp_path))
+    read = landing_lines_from_files(spark, str(tmp_path), line_end=ending.decode())
     got = sorted((r.file_name, r.line_no, bytes(r.line)) for r in read.collect())
     expected = sorted((f, int(n), bytes(x)) for f, n, x in zip(frame.file_name, frame.line_no, frame.line))
     assert got == expected
