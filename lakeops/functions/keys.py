@@ -91,6 +91,35 @@ def elapsed_seconds(start: Column | str = "started_at", end: Column | str = "end
     return (e - s).cast("interval second").cast("decimal(18,6)").cast("double")
 
 
+def elapsed_micros(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in whole microseconds, free of the session's time zone."""
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    return ((e - s).cast("interval second").cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
+
+
+def whole_second(ts: Column | str) -> Column:
+    """A zone-less timestamp without its fraction of the second."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return col - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), col) % 1)
+
+
+def whole_hour(ts: Column | str) -> Column:
+    """The hour in which a zone-less timestamp lies."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return col - F.make_dt_interval(mins=F.minute(col), secs=F.extract(F.lit("SECOND"), col))
+
+
+def utc_instant(ts: Column | str) -> Column:
+    """The instant at which a clock in UTC shows this zone-less timestamp."""
+    return F.timestamp_micros(elapsed_micros(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts))
+
+
+def utc_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant, to the second."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(instant))
+
+
 def yes_no(condition: Column) -> Column:
     """'SI' when the condition holds, 'NO' otherwise (NULL included)."""
     return F.when(condition, "SI").otherwise("NO")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.keys import MICROS_PER_SECOND, elapsed_micros, whole_second
 from ..operators.joins import join_with_small
 from ..session import checkpoint_root, fresh_work_dir
 from ..sinks import writers
@@ -59,14 +60,14 @@ def http_log_summary(logs: DataFrame) -> DataFrame:
         F.when(F.size(lengths) > 0, F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, v: a + v)).alias("bytes"),
         first.alias("first_response"),
         last.alias("last_response"),
-        F.timestamp_diff("SECOND", first, last).cast("bigint").alias("span_seconds"),
+        (elapsed_micros(first, last) / MICROS_PER_SECOND).cast("bigint").alias("span_seconds"),
         F.col("warnings").cast("bigint").alias("warnings"),
     )
 
 
 def _with_merge_key(df: DataFrame) -> DataFrame:
     return df.withColumn("_p", F.trim("process")).withColumn("_m", F.trim("module")).withColumn(
-        "_s", F.date_trunc("second", F.col("started_at")).cast("timestamp_ntz"))
+        "_s", whole_second("started_at"))
 
 
 def _reported_runs(records: DataFrame) -> DataFrame:

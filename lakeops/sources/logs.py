@@ -15,6 +15,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ..functions.keys import MICROS_PER_SECOND, elapsed_micros, utc_clock
+
 # Report labels of a launcher log, mapped to output columns.
 REPORT_LABELS = {
     "PROCESO": "process",
@@ -94,7 +96,7 @@ def step_lines(content: Column) -> Column:
         s.alias("step"),
         F.get(titles, i).alias("title"),
         F.get(stamps, i).alias("started_at"),
-        F.timestamp_diff("SECOND", F.get(stamps, i), F.get(stamps, i + 1)).alias("seconds_to_next"),
+        (elapsed_micros(F.get(stamps, i), F.get(stamps, i + 1)) / MICROS_PER_SECOND).cast("bigint").alias("seconds_to_next"),
     ))
 
 
@@ -112,7 +114,9 @@ def http_calls(content: Column) -> Column:
         status = _blank_to_null(F.regexp_extract(piece, rf"(?m){_RECORD_START}Response status: ([0-9]+)", 1))
         has_response = status.isNotNull()
         date_text = F.regexp_extract(response, r"'Date': '[A-Za-z]+, ([^']*?) GMT'", 1)
-        responded = F.try_to_timestamp(_blank_to_null(date_text), F.lit("d MMM yyyy HH:mm:ss")).cast("timestamp_ntz")
+        # Read as an instant of UTC and turned back into its clock time, whatever the session's zone.
+        instant = F.try_to_timestamp(F.concat(_blank_to_null(date_text), F.lit(" +0000")), F.lit("d MMM yyyy HH:mm:ss Z"))
+        responded = utc_clock(instant)
         length = _blank_to_null(F.regexp_extract(response, r"'Content-Length': '([0-9]+)'", 1))
         remaining = _blank_to_null(F.regexp_extract(response, r"'x-ratelimit-remaining-reads': '(-?[0-9]+)'", 1))
         warnings = F.size(F.regexp_extract_all(piece, F.lit(r"(?m)^\S+ - WARNING - "), 0))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.keys import normalised_status
+from ..functions.keys import normalised_status, utc_clock, utc_instant, whole_hour
 from ..session import fresh_work_dir
 from ..tables import SCHEMAS, read_table, stream_table
 
@@ -51,21 +51,20 @@ def hourly_starts(runs: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Runs per start hour, emitted once the watermark (latest start seen minus
     ``lateness``) passes the hour's end; rows older than the watermark are dropped.
 
-    Event time must be a zoned timestamp for the watermark, so the wall-clock start is read
-    in the session zone and the hours are turned back into wall-clock times.
+    A watermark needs instants, so the clock times are taken as UTC and turned back afterwards.
     """
-    timed = runs.withColumn("event_time", F.col("started_at").cast("timestamp"))
+    timed = runs.withColumn("event_time", utc_instant("started_at"))
     windows = timed.withWatermark("event_time", lateness).groupBy(F.window("event_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("runs"))
-    return windows.select(F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-                          F.col("window.end").cast("timestamp_ntz").alias("hour_end"), "runs")
+    return windows.select(utc_clock(F.col("window.start")).alias("hour_start"),
+                          utc_clock(F.col("window.end")).alias("hour_end"), "runs")
 
 
 def late_rows_report(counted: DataFrame, runs: DataFrame) -> DataFrame:
     """Closed hours with the rows the stream counted, all rows of that hour in the
     history, and how many arrived too late to be counted. An hour whose rows were all late
     has none counted; hours after the last closed one are still open and left out."""
-    total = runs.groupBy(F.date_trunc("hour", F.col("started_at")).cast("timestamp_ntz").alias("hour_start")).agg(
+    total = runs.groupBy(whole_hour("started_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("runs_total"))
     last = counted.agg(F.max("hour_start").alias("last_closed"))
     closed = total.join(F.broadcast(last), F.col("hour_start") <= F.col("last_closed"))
