@@ -148,7 +148,7 @@ def _posted(shared: DataFrame, classes: DataFrame) -> DataFrame:
     """The rarest sketch words of each class that can have a similar one: word, class, and its words of its own."""
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [[], [], []]
+            out = [[], [], [], []]
             for row in batch.to_pylist():
                 keys = np.frombuffer(b"".join(row["keys"]), np.uint64)
                 counts = np.frombuffer(b"".join(row["counts"]), np.int64)
@@ -162,12 +162,13 @@ def _posted(shared: DataFrame, classes: DataFrame) -> DataFrame:
                         out[0].append(keys[here][rarest].view(np.int64))
                         out[1].append(np.full(len(rarest), row["class"]))
                         out[2].append(np.full(len(rarest), own))
+                        out[3].append(np.full(len(rarest), row["size"]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c) if c else [], pa.int64()) for c in out],
-                                             ["word", "class", "own"])
+                                             ["word", "class", "own", "size"])
 
     lists = shared.groupBy("class").agg(F.collect_list("keys").alias("keys"), F.collect_list("counts").alias("counts"))
     return lists.join(classes.select("class", "size", "words", "words_below"), "class").mapInArrow(
-        choose, "word long, class long, own long")
+        choose, "word long, class long, own long, size long")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -214,12 +215,16 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     while not members.where(F.col("last") > done + 1).isEmpty():
         labelled = members.withColumn("label", F.col("class")) if labels is None else members.join(
             labels, F.col("class") == F.col("node"), "left").withColumn("label", F.coalesce("component", "class"))
-        labelled = labelled.select("word", "class", "own", "place", "last", "label")
+        labelled = labelled.select("word", "class", "own", "size", "place", "last", "label")
         open_ = labelled.groupBy("word").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         members = labelled.join(open_.select("word"), "word").where(F.col("last") > done + 1).checkpoint()
         leaders = members.where((F.col("place") > done) & (F.col("place") <= until)).select(
-            "word", F.col("class").alias("b"), F.col("place").alias("at"), F.col("label").alias("other"))
-        pairs = members.join(leaders, "word").where((F.col("place") > F.col("at")) & (F.col("label") != F.col("other"))).select(
+            "word", F.col("class").alias("b"), F.col("place").alias("at"), F.col("label").alias("other"),
+            F.col("size").alias("other_size"))
+        # Similar sets differ in size by a fifth of the larger one at most.
+        near = 5 * F.least("size", "other_size") >= 4 * F.greatest("size", "other_size")
+        pairs = members.join(leaders, "word").where(
+            (F.col("place") > F.col("at")) & (F.col("label") != F.col("other")) & near).select(
             F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct()
         found = _similar(pairs, sets)
         links = (found if links is None else links.union(found)).checkpoint()
