@@ -66,8 +66,8 @@ def late_rows_report(counted: DataFrame, runs: DataFrame) -> DataFrame:
     has none counted; hours after the last closed one are still open and left out."""
     total = runs.groupBy(whole_hour("started_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("runs_total"))
-    last = counted.agg(F.max("hour_start").alias("last_closed"))
-    closed = total.join(F.broadcast(last), F.col("hour_start") <= F.col("last_closed"))
+    last_closed = counted.agg(F.max("hour_start").cast("string")).first()[0]
+    closed = total.filter(F.col("hour_start") <= F.lit(last_closed).cast("timestamp_ntz"))
     runs_counted = F.coalesce("runs", F.lit(0).cast("bigint"))
     return closed.join(counted.drop("hour_end"), "hour_start", "left").select(
         "hour_start", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"),
