@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeops.llm.components import connected_components
@@ -71,8 +71,22 @@ def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
     return (t.as_buffer().to_pybytes() if t.is_valid else b"" for t in batch["text"])
 
 
-def _described(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, the key of its set, the set's size and the number of words in its sketches."""
+def _keyed(documents: DataFrame) -> DataFrame:
+    """Per row: the whole row as ``document``, doc_id, text, and ``place``, which only rows repeated whole share.
+
+    Places are ordered by doc_id, NULLs last, and then by a hash of all columns.
+    """
+    others = F.to_json(F.struct(*(c for c in documents.columns if c != "text")))
+    return documents.select(F.struct("*").alias("document"), "doc_id", "text", _place(
+        F.xxhash64("text", F.isnull("text"), others)).alias("place"))
+
+
+def _place(row: Column) -> Column:
+    return F.struct(F.isnull("doc_id").alias("missing"), "doc_id", row.alias("row"))
+
+
+def _described(keyed: DataFrame) -> DataFrame:
+    """Per row: doc_id, place, the key of its set, the set's size and the number of words in its sketches."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -81,11 +95,12 @@ def _described(documents: DataFrame) -> DataFrame:
                 counts = [len(keys) for keys in sketch(found)] if len(found) else []
                 rows.append((set_key(found), len(found), *(counts + [0, 0])[:2]))
             columns = list(zip(*rows)) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, pa.int64()) for c in columns)],
-                                             ["doc_id", "class", "size", "words", "words_below"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], *(pa.array(c, pa.int64()) for c in columns)],
+                                             ["doc_id", "row", "class", "size", "words", "words_below"])
 
-    return documents.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, class long, size long, words long, words_below long")
+    return keyed.select("doc_id", "place.row", "text").mapInArrow(
+        describe, "doc_id long, row long, class long, size long, words long, words_below long").withColumn(
+        "place", _place(F.col("row")))
 
 
 def _shared_words(documents: DataFrame) -> DataFrame:
@@ -187,15 +202,13 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(verify, "a long, b long")
 
 
-def similar_documents(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles and component_id, the smallest doc_id it reaches by links.
-
-    Documents without words, NULL texts included, are linked with nothing. Rows that repeat a doc_id are kept.
-    """
+def _linked(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The described rows; and per class its first place, and its component, named by one of the component's classes."""
     checkpoint_root(documents.sparkSession)
-    described = _described(documents).checkpoint()
+    keyed = _keyed(documents)
+    described = _described(keyed).checkpoint()
     classes = described.where("size > 0").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("size", "words", "words_below")))
+        F.min("place").alias("place"), *(F.first(c).alias(c) for c in ("size", "words", "words_below")))
     posted = _posted(_shared_words(documents), classes)
     members = posted.withColumn("place", F.row_number().over(Window.partitionBy("word").orderBy("own", "class"))).checkpoint()
     groups = members.groupBy("word").agg(F.max("place").alias("last")).where("last > 1")
@@ -206,8 +219,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["class"], pa.array([shingles(t).tobytes() for t in _texts(batch)], pa.binary())], ["class", "found"])
 
-    compared = members.select("class").distinct().join(classes, "class").select("class", "doc_id")
-    sets = documents.select("doc_id", "text").dropDuplicates(["doc_id"]).join(compared, "doc_id").select(
+    compared = members.select("class").distinct().join(classes, "class").select("class", "place")
+    sets = keyed.select("place", "text").dropDuplicates(["place"]).join(compared, "place").select(
         "class", "text").mapInArrow(hash_set, "class long, found binary").checkpoint()
 
     links, labels = None, None
@@ -233,18 +246,33 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         done, until = until, until * LEADERS
 
     empty = documents.sparkSession.createDataFrame([], "node long, component long")
-    joined = classes.join(labels if labels is not None else empty, F.col("class") == F.col("node"), "left").select(
-        "class", "doc_id", F.coalesce("component", "class").alias("component"))
-    smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_class = joined.join(smallest, "component").select(F.col("class").alias("of"), "component_id")
+    return described, classes.join(labels if labels is not None else empty, F.col("class") == F.col("node"), "left").select(
+        "class", "place", F.coalesce("component", "class").alias("component"))
+
+
+def similar_documents(documents: DataFrame) -> DataFrame:
+    """Per document: doc_id, n_shingles and component_id, the smallest doc_id it reaches by links.
+
+    Documents without words, NULL texts included, are linked with nothing. Every row counts as a document, also
+    where a doc_id repeats or is NULL; component_id is NULL only where no linked row has a doc_id.
+    """
+    described, classes = _linked(documents)
+    smallest = classes.groupBy("component").agg(F.min("place.doc_id").alias("component_id"))
+    by_class = classes.join(smallest, "component").select(F.col("class").alias("of"), "component_id")
     return described.join(by_class, (F.col("class") == F.col("of")) & (F.col("size") > 0), "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_similar(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """The documents without those that are linked to one with a smaller doc_id; rows repeated whole stay once."""
-    first = similar_documents(documents).where("doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct()
-    return documents.dropDuplicates(["doc_id"]).join(first, F.col("doc_id") == F.col("kept")).select(*documents.columns)
+    """One document of each component, and every document without words; rows repeated whole stay once.
+
+    The one with the smallest doc_id stays. A NULL doc_id counts as the largest, so such a document goes only if it is
+    linked to another one. Where rows share a doc_id, a hash of all their columns decides.
+    """
+    described, classes = _linked(documents)
+    kept = classes.groupBy("component").agg(F.min("place").alias("place")).select("place").union(
+        described.where("size = 0").select("place").distinct())
+    return _keyed(documents).select("document", "place").dropDuplicates(["place"]).join(kept, "place").select("document.*")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

@@ -74,6 +74,25 @@ def test_clusters_near_the_limit(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, (_, c) in expected(dict(enumerate(texts))).items() if d == c}
 
 
+def test_null_and_repeated_ids(spark):
+    def text(name: str) -> str:
+        return " ".join(f"{name}{i}" for i in range(40))
+
+    rows = [(None, text("a"), "x"), (None, text("b"), "x"), (None, text("b") + " end", "x"), (None, None, "x"), (None, "", "x"),
+            (1, text("c"), "x"), (1, text("d"), "x"), (1, text("d"), "x"), (1, None, "x"), (1, None, "y"), (1, None, "y"),
+            (2, text("d") + " end", "x"), (3, text("e"), None), (None, text("e"), "x"), (None, text("e") + " end", "x")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [tuple(r) for r in similarity.keep_one_of_similar(spark, documents, "").collect()]
+    either = [r for r in kept if r in rows[1:3]]
+    assert len(either) == 1
+    assert sorted((r for r in kept if r not in either), key=str) == sorted(
+        [rows[i] for i in (0, 3, 4, 5, 6, 8, 9, 12)], key=str)
+    found = [tuple(r) for r in similarity.similar_documents(documents).collect()]
+    assert sorted(found, key=str) == sorted(
+        [(None, 36, None), (None, 36, None), (None, 37, None), (None, 0, None), (None, 0, None), (1, 36, 1), (1, 36, 1),
+         (1, 36, 1), (1, 0, 1), (1, 0, 1), (1, 0, 1), (2, 37, 1), (3, 36, 3), (None, 36, 3), (None, 37, 3)], key=str)
+
+
 def test_long_chain_and_empty_table(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 99)], "a long, b long")
     assert {tuple(r) for r in components.connected_components(links).collect()} == {
