@@ -1,4 +1,4 @@
-"""Find all pairs of documents whose word shingles are similar, by parity sketches.
+"""Link documents whose word shingles are similar, by parity sketches: their components, or all pairs.
 
 A document is the set of its five-word shingles, and two documents link when their Jaccard similarity is at
 least 0.8. Each shingle is XORed into one 64-bit word of a sketch, so every bit is a parity and two sketches
@@ -6,9 +6,10 @@ differ in no more words than the sets differ in shingles. Similar documents must
 rarest words of their sketches (the pigeonhole principle). Documents of like size share a sketch length. Those that
 meet in such a word are compared exactly.
 
-Equal sets count as one class throughout. In a group that shares a sketch word, members are compared with a few
+Equal sets count as one class throughout. For components not every pair is needed: in a group that shares a sketch word, members are compared with a few
 leaders at a time (1, then 32, then 1,024), and only while the group still spans several components. A large group of
-near copies so costs about one comparison for each member, and no link between components is lost.
+near copies so costs about one comparison for each member, and no link between components is lost. ``similar_pairs``
+compares every two members instead and returns each pair, which grows with the square of a group's size.
 """
 
 from __future__ import annotations
@@ -202,8 +203,13 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(verify, "a long, b long")
 
 
-def _linked(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The described rows; and per class its first place, and its component, named by one of the component's classes."""
+def _near(size: str, other: str) -> Column:
+    """Similar sets differ in size by a fifth of the larger one at most."""
+    return 5 * F.least(size, other) >= 4 * F.greatest(size, other)
+
+
+def _prepared(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The described rows, their classes, the classes that share a sketch word, by word, and the sets of these."""
     checkpoint_root(documents.sparkSession)
     keyed = _keyed(documents)
     described = _described(keyed).checkpoint()
@@ -222,7 +228,12 @@ def _linked(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     compared = members.select("class").distinct().join(classes, "class").select("class", "place")
     sets = keyed.select("place", "text").dropDuplicates(["place"]).join(compared, "place").select(
         "class", "text").mapInArrow(hash_set, "class long, found binary").checkpoint()
+    return described, classes, members, sets
+
 
+def _linked(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The described rows; and per class its first place, and its component, named by one of the component's classes."""
+    described, classes, members, sets = _prepared(documents)
     links, labels = None, None
     done, until = 0, 1
     while not members.where(F.col("last") > done + 1).isEmpty():
@@ -234,10 +245,8 @@ def _linked(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         leaders = members.where((F.col("place") > done) & (F.col("place") <= until)).select(
             "word", F.col("class").alias("b"), F.col("place").alias("at"), F.col("label").alias("other"),
             F.col("size").alias("other_size"))
-        # Similar sets differ in size by a fifth of the larger one at most.
-        near = 5 * F.least("size", "other_size") >= 4 * F.greatest("size", "other_size")
         pairs = members.join(leaders, "word").where(
-            (F.col("place") > F.col("at")) & (F.col("label") != F.col("other")) & near).select(
+            (F.col("place") > F.col("at")) & (F.col("label") != F.col("other")) & _near("size", "other_size")).select(
             F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct()
         found = _similar(pairs, sets)
         links = (found if links is None else links.union(found)).checkpoint()
@@ -263,6 +272,23 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def similar_pairs(documents: DataFrame) -> DataFrame:
+    """Every pair of linked documents once: doc_id and other_id, the smaller first and NULL last.
+
+    Every row counts as a document. A group of n copies has n * (n - 1) / 2 pairs.
+    """
+    described, classes, members, sets = _prepared(documents)
+    others = members.select("word", F.col("class").alias("b"), F.col("size").alias("other_size"))
+    pairs = members.join(others, "word").where((F.col("class") < F.col("b")) & _near("size", "other_size")).select(
+        F.col("class").alias("a"), "b").distinct()
+    links = _similar(pairs, sets).union(classes.select("class", "class"))
+    rows = described.select("class", "size", _place(F.monotonically_increasing_id()).alias("place")).checkpoint().where("size > 0")
+    one, other = (rows.select(F.col("class").alias(c), F.col("place").alias(f"place_{c}")) for c in "ab")
+    ordered = F.sort_array(F.array("place_a", "place_b"))
+    return links.join(one, "a").join(other, "b").where((F.col("a") != F.col("b")) | (F.col("place_a") < F.col("place_b"))).select(
+        ordered[0].doc_id.alias("doc_id"), ordered[1].doc_id.alias("other_id"))
+
+
 def keep_one_of_similar(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """One document of each component, and every document without words; rows repeated whole stay once.
 

@@ -74,6 +74,18 @@ def test_clusters_near_the_limit(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, (_, c) in expected(dict(enumerate(texts))).items() if d == c}
 
 
+def test_all_pairs(spark):
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(base[:60 - i]) for i in range(20)] + [" ".join(base).upper()] * 3 + ["", None, "one", "One", "two"]
+    rows = [*enumerate(texts), (20, texts[20]), (None, "two")]
+    sets = [{tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))} if w else set() for w in ((t or "").lower().split() for _, t in rows)]
+    wanted = [(rows[i][0], rows[j][0]) for i in range(len(rows)) for j in range(i + 1, len(rows))
+              if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    wanted = [tuple(sorted(pair, key=lambda d: (d is None, d or 0))) for pair in wanted]
+    found = similarity.similar_pairs(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(wanted, key=str)
+
+
 def test_null_and_repeated_ids(spark):
     def text(name: str) -> str:
         return " ".join(f"{name}{i}" for i in range(40))
