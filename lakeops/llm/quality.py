@@ -31,29 +31,21 @@ RULES = [
     ("letter_word_share", 0.6, None),
 ]
 
-_INDEX_BITS = 28
-
 
 def _repeated_words(words: Column, hashes: Column) -> Column:
     """Words that lie in a three-word window found at least twice.
 
-    Each window's hash and place share one number. Once these are sorted, equal windows are
+    Each window's hash is sorted together with its place. Equal windows are then always
     neighbours, which takes n log n steps for any text.
     """
-    low = (1 << _INDEX_BITS) - 1
-    packed = F.sort_array(F.transform(hashes, lambda h, i: F.shiftleft(F.shiftrightunsigned(h, _INDEX_BITS),
-                                                                      _INDEX_BITS).bitwiseOR(i.cast("long"))))
-
-    def place(x: Column) -> Column:
-        return x.bitwiseAND(F.lit(low)).cast("int")
+    found = F.struct(F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place")))).alias("sorted"))
 
     def same(x: Column, y: Column) -> Column:
-        alike = F.shiftrightunsigned(x.bitwiseXOR(y), _INDEX_BITS) == 0
-        return F.coalesce(alike & (F.get(hashes, place(x)) == F.get(hashes, place(y))), F.lit(False))
+        return F.coalesce(x.hash == y.hash, F.lit(False))
 
-    found = F.struct(packed.alias("packed"))
     starts = F.transform(F.array(found), lambda s: F.sort_array(F.transform(
-        F.filter(s.packed, lambda x, i: same(x, F.get(s.packed, i - 1)) | same(x, F.get(s.packed, i + 1))), place)))[0]
+        F.filter(s.sorted, lambda x, i: same(x, F.get(s.sorted, i - 1)) | same(x, F.get(s.sorted, i + 1))),
+        lambda x: x.place)))[0]
     return F.aggregate(
         starts, F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n")),
         lambda acc, at: F.struct((at + 3).alias("end"), (acc.n + at + 3 - F.greatest(at, acc.end)).alias("n")),

@@ -15,7 +15,9 @@ from ..conftest import data_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXTS = [None, "", " \n ", "a", "a b", "a b c", "a b c a b c", "x x x x x", "one two\none two\n\n \n#$ one two",
-         "é b c d " * 30, "a b c d " * 20000, "\n".join(["same line here"] * 400), "p q r s t p q r u p q r"]
+         "é b c d " * 30, "a b c d " * 20000, "\n".join(["same line here"] * 400), "p q r s t p q r u p q r",
+         # The hashes of these two windows share their upper 36 bits.
+         "w121799 of it 1 w347081 of it 2 w121799 of it 3 w347081 of it"]
 
 
 def counts(text: str | None) -> tuple[int, ...]:
