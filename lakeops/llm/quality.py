@@ -22,6 +22,9 @@ STOP_WORDS = [
     "con", "del", "el", "es", "las", "los", "no", "para", "por", "se", "su", "una", "y",
 ]
 
+# The languages these words cover, as codes in the column ``lang``; a region may follow, as in en-GB.
+STOP_WORD_LANGUAGES = ["en", "fr", "de", "es"]
+
 # measure, smallest value kept, largest value kept (None: no bound)
 RULES = [
     ("mean_word_chars", 2.0, 14.0),
@@ -55,8 +58,12 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
 def measure(documents: DataFrame) -> DataFrame:
     """Add ``quality``, a struct of the counts and ratios of the column ``text``.
 
-    A NULL text has no words. A column of that name is replaced; other columns stay.
+    A NULL text has no words. A column of that name is replaced; other columns stay. ``has_stop_words`` tells whether
+    the column ``lang`` names a language with a list of stop words; it is false where the language isn't known.
     """
+    listed = F.lit(False)
+    if "lang" in documents.columns:
+        listed = F.coalesce(F.lower("lang").rlike(f"^(?:{'|'.join(STOP_WORD_LANGUAGES)})(?:[-_]|$)"), F.lit(False))
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
     split = documents.withColumn("quality", F.struct(
@@ -67,6 +74,7 @@ def measure(documents: DataFrame) -> DataFrame:
         lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))).otherwise(F.array().cast("array<long>"))
     hashed = split.withColumn("quality", F.struct("quality.*", windows.alias("windows")))
     counted = hashed.withColumn("quality", F.struct(
+        listed.alias("has_stop_words"),
         F.size(words).cast("long").alias("n_words"),
         (F.length(text) - F.regexp_count(text, F.lit(SPACE))).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -91,26 +99,30 @@ def too_short_or_repetitive(quality: Column) -> Column:
 
 
 def passes(quality: Column, rules: list[tuple[str, float | None, float | None]] | None = None) -> Column:
-    """Compile a rule table to one condition over the measures."""
+    """Compile a rule table to one condition over the measures.
+
+    A rule on the share of stop words holds only for documents in a language that has a list of them.
+    """
     kept = ~too_short_or_repetitive(quality)
     for name, least, most in RULES if rules is None else rules:
+        exempt = ~quality.has_stop_words if name == "stop_word_share" else F.lit(False)
         if least is not None:
-            kept = kept & (quality[name] >= least)
+            kept = kept & (exempt | (quality[name] >= least))
         if most is not None:
-            kept = kept & (quality[name] <= most)
+            kept = kept & (exempt | (quality[name] <= most))
     return kept
 
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """The documents that pass every rule, with their own columns."""
-    whole = documents.select(F.struct("*").alias("document"), "text")
+    whole = documents.select(F.struct("*").alias("document"), *(c for c in documents.columns if c in ("text", "lang")))
     return measure(whole).where(passes(F.col("quality"))).select("document.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's counts and verdict."""
     q = F.col("quality")
-    measured = measure(read_table(spark, root, "documents").select("doc_id", "text"))
+    measured = measure(read_table(spark, root, "documents"))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return measured.select("doc_id", *(q[name].alias(name) for name in names),
                            too_short_or_repetitive(q).alias("base_failed"), passes(q).alias("kept"),

@@ -58,6 +58,13 @@ def test_good_documents_stay_and_bad_ones_go(spark):
     assert shares[1] > 0.99 and shares[0] < 0.05
 
 
+def test_stop_words_count_only_in_listed_languages(spark):
+    russian = " ".join(f"слово{chr(0x430 + i % 32)}{chr(0x430 + i // 32)}" for i in range(80))
+    rows = [(i, russian, lang) for i, lang in enumerate(["ru", None, "est", "en", "EN-gb", "fr"])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in quality.keep_good_documents(spark, documents, "").collect()) == [0, 1, 2]
+
+
 def test_filter_keeps_columns_and_rows(spark):
     good = "The cat sat on the mat and looked at a bird in one of many trees near our old house. " * 1
     text = good + " ".join(f"word{i} of" for i in range(40))
