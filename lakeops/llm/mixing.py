@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.llm.numbering import running_total
-from lakeops.llm.words import SPACE, WORD, word_count
+from lakeops.llm.words import word_count
 from lakeops.tables import read_table
 
 MOST_REPEATS = 3
@@ -100,18 +100,14 @@ def mix_sources(documents: DataFrame, weights: list[float] | None = None, seed:
 
 
 def mixed_documents(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, the last copy cut where the quota ends.
+    """The mixed corpus: each document, always whole, as often as the mix takes it.
 
-    Documents without words have nothing to take and go. A NULL text counts as empty.
+    The document at the end of a quota is taken once more or not, whichever is nearer to the quota. Documents without
+    words have nothing to take and go. A NULL text counts as empty.
     """
-    row = documents.select(F.struct("*").alias("document"), "doc_id", "source", "text",
-                           word_count(F.col("text")).alias("size"))
-    copies = mix_sources(row).where("taken > 0").withColumn(
-        "round", F.explode(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size")).cast("int"))))
-    left = F.col("taken") - F.col("round") * F.col("size")
-    first_words = F.concat(F.lit(f"^(?:{SPACE}*+{WORD}+){{"), left.cast("string"), F.lit("}+"))
-    cut = F.when(left < F.col("size"), F.regexp_substr("text", first_words)).otherwise(F.col("text"))
-    return copies.select(*((cut if c == "text" else F.col("document")[c]).alias(c) for c in documents.columns))
+    row = documents.select(F.struct("*").alias("document"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    copies = F.floor((2 * F.col("taken") + F.col("size")) / (2 * F.greatest("size", F.lit(1)))).cast("int")
+    return mix_sources(row).select(F.explode(F.array_repeat("document", copies)).alias("document")).select("document.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -61,3 +61,15 @@ def test_mixed_rows(spark):
     assert abs(words - sum(len((r[1] or "").split()) for r in rows)) <= mixing.SHARDS * mixing.BLOCK_WORDS
     assert {r.doc_id for r in mixed.collect()} <= {r[0] for r in rows[:60]}
     assert mixing.mixed_documents(spark, documents.limit(0), "").count() == 0
+
+
+def test_mixed_documents_stay_whole(spark):
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(50 + i)), f"s{i % 3}") for i in range(90)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = [tuple(r) for r in mixing.mixed_documents(spark, documents, "").collect()]
+    assert set(mixed) <= set(rows)
+    size = {r[0]: len(r[1].split()) for r in rows}
+    taken = {r.doc_id: r.taken for r in mixing.mix_sources(documents.select(
+        "doc_id", "source", F.size(F.split("text", " ")).cast("long").alias("size"))).collect()}
+    for doc_id, words in taken.items():
+        assert abs(sum(r[0] == doc_id for r in mixed) * size[doc_id] - words) <= size[doc_id] / 2
