@@ -10,7 +10,7 @@ lets a lost executor be recovered from the last round instead of from the start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -183,3 +183,35 @@ def tainted_nodes(closure: DataFrame) -> DataFrame:
     loops = cyclic_nodes(closure)
     downstream = closure.join(loops.select(F.col("np").alias("ap"), F.col("nm").alias("am")), ANC, "left_semi")
     return downstream.select(*NODE).unionByName(loops).distinct()
+
+
+def dominators(arcs: DataFrame, rounds_per_check: int = 4, max_checks: int = 100_000) -> DataFrame:
+    """The nodes that every path from a node without predecessors to each node passes.
+
+    Returns ``np, nm, gp, gm``: a node and one that all its paths pass, itself included. Nodes that no such path reaches
+    are left out. ``arcs`` are distinct arcs without loops of a single node.
+
+    In each round a node keeps what all its reached predecessors have in common. Paths of one more arc count each time,
+    so what a node keeps can only shrink once it was reached, and the search ends when nothing changed.
+    """
+    arcs = _checkpoint(arcs)
+    gate = ["gp", "gm"]
+    starts = arcs.select(F.col("ap").alias("np"), F.col("am").alias("nm")).distinct().join(arcs, NODE, "left_anti")
+    found = starts = _checkpoint(starts.select(*NODE, F.col("np").alias("gp"), F.col("nm").alias("gm")))
+    size = (found.count(), 0)
+    for _ in range(max_checks):
+        for _ in range(rounds_per_check):
+            before = found.select(F.col("np").alias("ap"), F.col("nm").alias("am"), *gate)
+            # A reached predecessor is in its own set exactly once, so these rows count the predecessors.
+            shared = arcs.join(before, ANC).groupBy(*NODE, *gate).agg(
+                F.count(F.lit(1)).alias("times"), F.count_if((F.col("gp") == F.col("ap")) & (F.col("gm") == F.col("am"))).alias("own"))
+            shared = shared.withColumn("reached", F.sum("own").over(Window.partitionBy(*NODE)))
+            kept = shared.filter("times = reached and (gp != np or gm != nm)").select(*NODE, *gate)
+            selves = shared.select(*NODE, F.col("np").alias("gp"), F.col("nm").alias("gm")).distinct()
+            found = starts.unionByName(kept).unionByName(selves)
+        found = _checkpoint(found)
+        reached, total = found.agg(F.count_if((F.col("gp") == F.col("np")) & (F.col("gm") == F.col("nm"))), F.count(F.lit(1))).first()
+        if (reached, total) == size:
+            return found
+        size = (reached, total)
+    raise RuntimeError(f"dominators did not settle in {max_checks * rounds_per_check} rounds")

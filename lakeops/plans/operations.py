@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.keys import FAILED_STATUSES, elapsed_seconds, normalised_status
+from ..functions.keys import FAILED_STATUSES, FINISHED_STATUSES, elapsed_seconds, normalised_status
 from ..operators import graph
 from ..session import checkpoint_root
 from ..tables import read_table
@@ -102,6 +102,47 @@ def failure_root_causes(runs: DataFrame, edges: DataFrame, max_rounds: int = 100
         "run_date", F.col("np").alias("process"), F.col("nm").alias("module"), "root_process", "root_module", "hops")
 
 
+def single_points_of_failure(edges: DataFrame) -> DataFrame:
+    """For every node, how many others can only be reached through it, and the nearest node that it depends on so itself."""
+    arcs = _arcs(edges).filter("np != ap or nm != am")
+    passed = graph.dominators(arcs)
+    nodes = _arcs(edges).select("np", "nm").union(_arcs(edges).select("ap", "am")).distinct()
+    others = passed.filter("np != gp or nm != gm")
+    gated = others.groupBy(F.col("gp").alias("np"), F.col("gm").alias("nm")).agg(F.count(F.lit(1)).alias("gated"))
+    # Of the nodes that gate one, the nearest is gated by all the others.
+    depth = passed.groupBy(F.col("np").alias("gp"), F.col("nm").alias("gm")).agg(F.count(F.lit(1)).alias("depth"))
+    nearest = others.join(depth, ["gp", "gm"]).groupBy(*graph.NODE).agg(F.max_by(F.struct("gp", "gm"), "depth").alias("gate"))
+    return nodes.join(nearest, graph.NODE, "left").join(gated, graph.NODE, "left").select(
+        F.col("np").alias("process"), F.col("nm").alias("module"), F.col("gate.gp").alias("gate_process"),
+        F.col("gate.gm").alias("gate_module"), F.coalesce("gated", F.lit(0)).alias("gated"))
+
+
+def failure_influence(edges: DataFrame, runs: DataFrame, tolerance: float = 1e-10, rounds_per_check: int = 5) -> DataFrame:
+    """Share of failed runs of every node, and how much failure reaches it through its predecessors.
+
+    A node passes on half of its own failure rate and influence. The influences are found by repetition: what is still
+    missing halves in each round, and never exceeds the last round's change.
+    """
+    checkpoint_root(edges.sparkSession)
+    arcs = _arcs(edges).filter("np != ap or nm != am").checkpoint()
+    status = normalised_status()
+    rates = runs.filter(status.isin(*FINISHED_STATUSES)).groupBy(*_node()).agg(
+        F.avg(status.isin(*FAILED_STATUSES).cast("int")).alias("failure_rate"))
+    nodes = _arcs(edges).select("np", "nm").union(_arcs(edges).select("ap", "am")).distinct().join(
+        rates, graph.NODE, "left").fillna(0.0, ["failure_rate"])
+    reached = nodes.withColumn("influence", F.lit(0.0)).withColumn("change", F.lit(1.0)).checkpoint()
+    while (reached.agg(F.max("change")).first()[0] or 0.0) > tolerance:
+        for _ in range(rounds_per_check):
+            passed = reached.select(F.col("np").alias("ap"), F.col("nm").alias("am"),
+                                    ((F.col("failure_rate") + F.col("influence")) / 2).alias("passed"))
+            arriving = arcs.join(passed, graph.ANC).groupBy(*graph.NODE).agg(F.avg("passed").alias("arriving"))
+            now = F.coalesce("arriving", F.lit(0.0))
+            reached = reached.join(arriving, graph.NODE, "left").select(
+                *graph.NODE, "failure_rate", now.alias("influence"), F.abs(now - F.col("influence")).alias("change"))
+        reached = reached.checkpoint()
+    return reached.select(F.col("np").alias("process"), F.col("nm").alias("module"), "failure_rate", "influence")
+
+
 # Jobs over a folder of tables ------------------------------------------------------------
 
 def batch_critical_path_job(spark: SparkSession, root: str) -> DataFrame:
@@ -114,3 +155,11 @@ def launch_readiness_job(spark: SparkSession, root: str, day: dt.date = READINES
 
 def failure_root_causes_job(spark: SparkSession, root: str) -> DataFrame:
     return failure_root_causes(*(read_table(spark, root, t) for t in ("runs_target", "process_edges")))
+
+
+def single_points_of_failure_job(spark: SparkSession, root: str) -> DataFrame:
+    return single_points_of_failure(read_table(spark, root, "process_edges"))
+
+
+def failure_influence_job(spark: SparkSession, root: str) -> DataFrame:
+    return failure_influence(read_table(spark, root, "process_edges"), read_table(spark, root, "runs_target"))
