@@ -10,13 +10,14 @@ lets a lost executor be recovered from the last round instead of from the start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
 NODE = ["np", "nm"]
 ANC = ["ap", "am"]
+_BUCKET_BITS = 32_768
 
 
 def arcs_from_edges(edges: DataFrame, src: tuple[str, str] = ("predecessor_process", "predecessor_module"),
@@ -38,9 +39,9 @@ def _compose(left: DataFrame, right: DataFrame) -> DataFrame:
     return lhs.join(rhs, ["mp", "mm"], "inner").select(*NODE, *ANC, (F.col("h1") + F.col("h2")).alias("hops"))
 
 
-def path_lengths(arcs: DataFrame, best: str = "min", max_rounds: int = 64) -> DataFrame:
+def path_lengths(arcs: DataFrame, max_rounds: int = 64) -> DataFrame:
     """For every pair (node, ancestor) joined by a directed path of one or more arcs, the
-    shortest (``best="min"``) or longest (``best="max"``, acyclic graphs only) length.
+    shortest length.
 
     Columns ``np, nm, ap, am, hops``. A node on a loop is its own ancestor.
 
@@ -48,9 +49,6 @@ def path_lengths(arcs: DataFrame, best: str = "min", max_rounds: int = 64) -> Da
     merges the candidates into the known pairs with one aggregation over their union (one
     shuffle; the candidates are pre-aggregated in each task before it).
     """
-    if best not in ("min", "max"):
-        raise ValueError("best must be 'min' or 'max'")
-    pick = F.min if best == "min" else F.max
     known = _checkpoint(arcs.select(*NODE, *ANC, F.lit(1).alias("hops")).distinct())
     delta = known
     settled = None
@@ -63,11 +61,8 @@ def path_lengths(arcs: DataFrame, best: str = "min", max_rounds: int = 64) -> Da
             cand = cand.unionByName(_compose(settled, delta))
         both = known.select(*NODE, *ANC, "hops", F.lit(None).cast("int").alias("new_hops")).unionByName(
             cand.select(*NODE, *ANC, F.lit(None).cast("int").alias("hops"), F.col("hops").alias("new_hops")))
-        merged = both.groupBy(*NODE, *ANC).agg(pick("hops").alias("hops"), pick("new_hops").alias("new_hops"))
-        if best == "min":
-            improved = F.col("new_hops").isNotNull() & (F.col("hops").isNull() | (F.col("new_hops") < F.col("hops")))
-        else:
-            improved = F.col("new_hops").isNotNull() & (F.col("hops").isNull() | (F.col("new_hops") > F.col("hops")))
+        merged = both.groupBy(*NODE, *ANC).agg(F.min("hops").alias("hops"), F.min("new_hops").alias("new_hops"))
+        improved = F.col("new_hops").isNotNull() & (F.col("hops").isNull() | (F.col("new_hops") < F.col("hops")))
         merged = _checkpoint(merged.select(
             *NODE, *ANC, F.when(improved, F.col("new_hops")).otherwise(F.col("hops")).alias("hops"),
             improved.alias("improved")))
@@ -154,35 +149,57 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def cyclic_nodes(closure: DataFrame) -> DataFrame:
-    """Nodes that lie on a loop: their own ancestor."""
-    return closure.filter((F.col("np") == F.col("ap")) & (F.col("nm") == F.col("am"))).select(*NODE).distinct()
+def descendants(arcs: DataFrame, rounds_per_check: int = 6, max_checks: int = 100_000) -> DataFrame:
+    """All nodes that each node leads to by one or more arcs, as bitmaps: ``np, nm, bucket, bits, place``.
+
+    Every node has a number, whose bit stands in one bucket; ``place`` is that number's bit if the row's bucket holds
+    it, else NULL. A node has a row for each bucket in which it leads to something. A bit takes the place of a pair, and
+    each round sends the bitmaps one arc upwards, so no pairs of nodes are ever made.
+    """
+    arcs = _checkpoint(arcs.distinct())
+    nodes = arcs.select(*NODE).unionByName(arcs.select(F.col("ap").alias("np"), F.col("am").alias("nm"))).distinct()
+    nodes = _checkpoint(nodes)
+    # As many partitions as buckets, since the numbers of one partition follow each other.
+    numbered = nodes.repartition(1 + nodes.count() // _BUCKET_BITS).withColumn("number", F.monotonically_increasing_id() + 1)
+    own = _checkpoint(numbered.groupBy(*NODE, F.bitmap_bucket_number("number").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"), F.first("number").alias("number")))
+    itself = own.select(*NODE, "bucket", "bits")
+
+    def gathered(reached: DataFrame) -> DataFrame:
+        """What the direct followers of each node hold."""
+        return arcs.join(reached, NODE).select(F.col("ap").alias("np"), F.col("am").alias("nm"), "bucket", "bits")
+
+    reached, size = itself, 0
+    for _ in range(max_checks):
+        for _ in range(rounds_per_check):
+            reached = gathered(reached).unionByName(itself).groupBy(*NODE, "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+        reached = _checkpoint(reached)
+        before, size = size, reached.agg(F.sum(F.bitmap_count("bits"))).first()[0] or 0
+        if size == before:
+            break
+    else:
+        raise RuntimeError(f"reachability did not settle in {max_checks * rounds_per_check} rounds")
+    places = own.select(*NODE, "bucket", F.bitmap_bit_position("number").alias("place"))
+    return gathered(reached).groupBy(*NODE, "bucket").agg(F.bitmap_or_agg("bits").alias("bits")).join(
+        places, [*NODE, "bucket"], "left")
+
+
+def has_place(bits: Column, place: Column) -> Column:
+    """Whether a bitmap holds the bit at ``place``; false for a NULL place."""
+    byte = F.conv(F.hex(F.substring(bits, (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
 
 
-def strongly_connected_loops(closure: DataFrame) -> DataFrame:
-    """Loop groups (strongly connected sets with a loop) from a reachability closure.
+def loop_groups(reached: DataFrame) -> DataFrame:
+    """Nodes on loops with their group, from ``descendants``: ``np, nm, cp, cm, size``, the smallest member and the number.
 
-    Two loop nodes share a group when each reaches the other. Only pairs among loop nodes
-    take part, and each is a pair the closure already holds. Columns ``np, nm, cp, cm,
-    size``: the node, the smallest member (byte order on process then module) and the
-    number of members.
+    Nodes on loops lead to the same nodes exactly if they lead to each other, so equal bitmaps make a group.
     """
-    loops = cyclic_nodes(closure)
-    within = closure.join(loops, NODE, "left_semi")
-    back = within.select(F.col("ap").alias("np"), F.col("am").alias("nm"),
-                         F.col("np").alias("ap"), F.col("nm").alias("am"))
-    mutual = within.select(*NODE, *ANC).join(back, NODE + ANC, "left_semi")
-    group = mutual.groupBy(*NODE).agg(
-        F.min(F.struct(F.col("ap").alias("p"), F.col("am").alias("m"))).alias("first"),
-        F.count(F.lit(1)).alias("size"))
-    return group.select(*NODE, F.col("first.p").alias("cp"), F.col("first.m").alias("cm"), "size")
-
-
-def tainted_nodes(closure: DataFrame) -> DataFrame:
-    """Nodes on a loop or reachable from one."""
-    loops = cyclic_nodes(closure)
-    downstream = closure.join(loops.select(F.col("np").alias("ap"), F.col("nm").alias("am")), ANC, "left_semi")
-    return downstream.select(*NODE).unionByName(loops).distinct()
+    sets = reached.groupBy(*NODE).agg(
+        F.max(has_place(F.col("bits"), F.col("place"))).alias("looped"),
+        F.array_sort(F.collect_list(F.struct("bucket", F.sha2("bits", 256)))).alias("leads_to")).filter("looped")
+    groups = sets.groupBy("leads_to").agg(F.min(F.struct("np", "nm")).alias("first"), F.count(F.lit(1)).alias("size"))
+    return sets.join(groups, "leads_to").select(*NODE, F.col("first.np").alias("cp"), F.col("first.nm").alias("cm"), "size")
 
 
 def dominators(arcs: DataFrame, rounds_per_check: int = 4, max_checks: int = 100_000) -> DataFrame:

@@ -26,7 +26,7 @@ def dangling_predecessors(edges: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def upstream_closure(edges: DataFrame) -> DataFrame:
     """Every (node, ancestor) pair with the shortest number of hops."""
-    closure = graph.path_lengths(graph.arcs_from_edges(edges), best="min")
+    closure = graph.path_lengths(graph.arcs_from_edges(edges))
     return closure.select(F.col("np").alias("process"), F.col("nm").alias("module"),
                           F.col("ap").alias("ancestor_process"), F.col("am").alias("ancestor_module"),
                           F.col("hops").cast("int"))
@@ -36,20 +36,15 @@ def downstream_impact(edges: DataFrame) -> DataFrame:
     """For every node that starts an arc: distinct direct successors and all distinct nodes
     reachable from it, itself excluded."""
     arcs = graph.arcs_from_edges(edges)
-    closure = graph.path_lengths(arcs, best="min")
-    direct = arcs.groupBy(F.col("ap").alias("process"), F.col("am").alias("module")).agg(
-        F.count(F.lit(1)).alias("direct"))
-    others = closure.filter(~((F.col("np") == F.col("ap")) & (F.col("nm") == F.col("am"))))
-    total = others.groupBy(F.col("ap").alias("process"), F.col("am").alias("module")).agg(
-        F.count(F.lit(1)).alias("total"))
-    joined = direct.join(total, ["process", "module"], "left")
-    return joined.select("process", "module", "direct", F.coalesce("total", F.lit(0)).alias("total"))
+    direct = arcs.groupBy(F.col("ap").alias("np"), F.col("am").alias("nm")).agg(F.count(F.lit(1)).alias("direct"))
+    others = F.bitmap_count("bits") - graph.has_place(F.col("bits"), F.col("place")).cast("int")
+    total = graph.descendants(arcs).groupBy(*graph.NODE).agg(F.sum(others).alias("total"))
+    return direct.join(total, graph.NODE).select(F.col("np").alias("process"), F.col("nm").alias("module"), "direct", "total")
 
 
 def dependency_cycles(edges: DataFrame) -> DataFrame:
     """Nodes in a loop group with the group's id (smallest member ``process_module``) and size."""
-    closure = graph.path_lengths(graph.arcs_from_edges(edges), best="min")
-    groups = graph.strongly_connected_loops(closure)
+    groups = graph.loop_groups(graph.descendants(graph.arcs_from_edges(edges)))
     return groups.select(F.col("np").alias("process"), F.col("nm").alias("module"),
                          F.concat(F.col("cp"), F.lit("_"), F.col("cm")).alias("cycle_id"), "size")
 

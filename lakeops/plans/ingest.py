@@ -2,9 +2,8 @@
 
 Rows that break an integrity rule go to a quarantine table with their reason; valid rows
 get a normalised status, lose exact repeats and are written partitioned by business
-date. Both tables are written with dynamic partition overwrite: a job commits its files
-only at the end, and a rerun after a failure replaces exactly the partitions it writes,
-so a stop-and-restart ends with the same table, nothing lost and nothing doubled.
+date. Each load replaces both tables whole, so a stop-and-restart ends with the same tables,
+and a run that a changed catalog makes valid, or invalid, stands in one of them only.
 
 Before each write the rows are rebalanced by the partition column (a ``REBALANCE`` hint):
 every task then writes the files of a few business dates instead of one file per date,
@@ -37,11 +36,9 @@ def ingest_runs(runs: DataFrame, catalog: DataFrame, clean_path: str, quarantine
     """Validate, quarantine, clean and write. Safe to run again after a stop."""
     validated = validate_runs(runs, catalog)
     quarantine = validated.filter(F.col("reason").isNotNull()).hint("rebalance", "reason")
-    (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reason").parquet(quarantine_path))
+    quarantine.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("reason").parquet(quarantine_path)
     clean = clean_runs(validated).hint("rebalance", "run_date")
-    (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(clean_path))
+    clean.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("run_date").parquet(clean_path)
 
 
 def run_history_ingest_job(spark: SparkSession, root: str) -> DataFrame:

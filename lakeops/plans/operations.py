@@ -102,6 +102,38 @@ def failure_root_causes(runs: DataFrame, edges: DataFrame, max_rounds: int = 100
         "run_date", F.col("np").alias("process"), F.col("nm").alias("module"), "root_process", "root_module", "hops")
 
 
+def recovery_plan(runs: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+    """For every business date its failed nodes and all that depend on them, in waves to launch one after the other.
+
+    The plan spreads along the arcs one hop a round, for all dates at once; a node reached before is not followed again.
+    """
+    checkpoint_root(runs.sparkSession)
+    status, node = normalised_status(), ["run_date", *graph.NODE]
+    ran = runs.groupBy("run_date", *_node()).agg(
+        F.max(status.isin(*FAILED_STATUSES)).alias("failed"), F.max(status == "SUCCESS").alias("succeeded")).select(
+        *node, F.expr("failed is true and succeeded is not true").alias("failed")).checkpoint()
+    arcs = _arcs(edges).filter("np != ap or nm != am").checkpoint()
+    planned = newest = ran.filter("failed").select(*node)
+    for number in range(1, max_rounds):
+        reached = newest.toDF("run_date", "ap", "am")
+        newest = arcs.join(reached, graph.ANC).select(*node).distinct().join(planned, node, "left_anti").checkpoint()
+        if newest.isEmpty():
+            break
+        planned = planned.union(newest)
+        if number % 16 == 0:
+            planned = planned.checkpoint()
+    else:
+        raise RuntimeError(f"the plan did not settle in {max_rounds} rounds")
+    planned = planned.checkpoint()
+    # A date and a process together make the first part of a node, so every date is ordered for itself.
+    within = arcs.join(planned, graph.NODE).join(planned.toDF("run_date", *graph.ANC), ["run_date", *graph.ANC]).select(
+        F.struct("run_date", "np").alias("np"), "nm", F.struct("run_date", F.col("ap").alias("np")).alias("ap"), "am")
+    waves = graph.peel_layers(within, planned.select(F.struct("run_date", "np").alias("np"), "nm"))
+    reason = F.when(F.col("failed"), "failed").when(F.col("failed").isNotNull(), "repeat").otherwise("blocked")
+    return waves.select("np.run_date", "np.np", "nm", (F.col("layer") + 1).cast("int").alias("wave")).join(ran, node, "left").select(
+        "run_date", F.col("np").alias("process"), F.col("nm").alias("module"), reason.alias("reason"), "wave")
+
+
 def single_points_of_failure(edges: DataFrame) -> DataFrame:
     """For every node, how many others can only be reached through it, and the nearest node that it depends on so itself."""
     arcs = _arcs(edges).filter("np != ap or nm != am")
@@ -163,3 +195,7 @@ def single_points_of_failure_job(spark: SparkSession, root: str) -> DataFrame:
 
 def failure_influence_job(spark: SparkSession, root: str) -> DataFrame:
     return failure_influence(read_table(spark, root, "process_edges"), read_table(spark, root, "runs_target"))
+
+
+def recovery_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    return recovery_plan(read_table(spark, root, "runs_target"), read_table(spark, root, "process_edges"))

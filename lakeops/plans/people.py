@@ -24,15 +24,6 @@ FROM {people}
 WHERE age > :min_age AND salary > :min_salary
 """
 
-# Enriched transactions as three chained steps: attach the person, keep older people,
-# keep names with the given first character.
-ENRICHED_TRANSACTION_STEPS = [
-    """SELECT t.person_id, p.name AS person_name, p.age AS person_age, t.company_id, t.amount, t.txn_date
-       FROM {transactions} t JOIN {people} p ON t.person_id = p.id""",
-    "SELECT * FROM {previous} WHERE person_age > :min_age",
-    "SELECT * FROM {previous} WHERE substring(person_name, 1, 1) = :initial",
-]
-
 PERSON_EXTRACT_SCHEMA = "id string, name string, email string, age int, salary double"
 ENRICHED_TRANSACTIONS_SCHEMA = ("person_id string, person_name string, person_age int, company_id string, "
                                 "amount double, txn_date string")
@@ -85,14 +76,6 @@ def person_extract_sql(people: DataFrame, min_age: int = 25, min_salary: float =
                            {"min_age": int(min_age), "min_salary": float(min_salary)}, people=people)
 
 
-def enriched_transactions_sql(txns: DataFrame, people: DataFrame, min_age: int = 25,
-                              initial: str = "A") -> DataFrame:
-    """Enriched transactions as a chain of SQL steps; planned as one query, so the age and
-    initial filters still run below the join."""
-    return views.sql_chain(txns.sparkSession, ENRICHED_TRANSACTION_STEPS,
-                           {"min_age": int(min_age), "initial": initial}, transactions=txns, people=people)
-
-
 def write_delimited_and_read_back(df: DataFrame, path: str, schema: str, sep: str = "|") -> DataFrame:
     """Write a report as delimited text with a header, replacing earlier output, and
     continue from the written files."""
@@ -210,7 +193,7 @@ def enriched_transactions_job(spark: SparkSession, root: str) -> DataFrame:
     """Enriched transactions written as pipe-delimited text with a header; returns the
     written rows."""
     landing = _landing(spark, root)
-    result = enriched_transactions_sql(src.transactions(landing, with_file=False), src.people(landing))
+    result = enriched_transactions(src.transactions(landing, with_file=False), src.people(landing))
     path = f"{fresh_work_dir(spark, 'enriched_transactions')}/enriched"
     return write_delimited_and_read_back(result, path, ENRICHED_TRANSACTIONS_SCHEMA)
 
@@ -231,7 +214,8 @@ def salary_band_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def client_category_job(spark: SparkSession, root: str) -> DataFrame:
-    return client_category(src.clients(_landing(spark, root)))
+    """The categories through the rule's SQL form, which stays registered for the session's own statements."""
+    return client_category_sql(spark, src.clients(_landing(spark, root)))
 
 
 def people_age_extremes_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,23 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root, fresh_work_dir
 from ..sources.landing import FolderSpec, read_delimited
 from ..tables import read_table
+from . import views
 from .landing import RETAIL_SCHEMAS, retail_table
 
+# What each customer spent by month, then each customer's first month, then the customers of one first month together.
+# All of them bought in that month, so its count is the size of the group.
+RETENTION_STEPS = [
+    """SELECT customer_id, trunc(order_date, 'month') AS order_month, sum(net_amount) AS spent
+       FROM {sales} WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL""",
+    "SELECT *, min(order_month) OVER (PARTITION BY customer_id) AS cohort_month FROM {previous}",
+    """SELECT cohort_month, order_month, count(*) AS customers, coalesce(sum(spent), 0.0D) AS net_sales
+       FROM {previous} GROUP BY ALL""",
+    """SELECT cohort_month, order_month, CAST(months_between(order_month, cohort_month) AS INT) AS months_later,
+              first_value(customers) OVER cohort AS cohort_customers, customers,
+              customers / first_value(customers) OVER cohort AS retention, net_sales
+       FROM {previous} WINDOW cohort AS (PARTITION BY cohort_month ORDER BY order_month)""",
+]
+
 
 def _lookup(landing: DataFrame, name: str, key: str, *values: str) -> DataFrame:
     """``values`` of each key of a retail table; of repeated keys the row read first counts."""
@@ -79,6 +94,11 @@ def product_affinity(details: DataFrame) -> DataFrame:
             .select("product_a", "product_b", "together", "baskets_a", "baskets_b", lift.alias("lift")))
 
 
+def customer_retention(sales: DataFrame) -> DataFrame:
+    """Customers by the month of their first order: how many of them buy in each month, and what they spend."""
+    return views.sql_chain(sales.sparkSession, RETENTION_STEPS, sales=sales)
+
+
 # Jobs over a folder of tables ------------------------------------------------------------
 
 def sales_fact_load_job(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +111,7 @@ def category_sales_monthly_job(spark: SparkSession, root: str) -> DataFrame:
 
 def product_affinity_job(spark: SparkSession, root: str) -> DataFrame:
     return product_affinity(retail_table(read_table(spark, root, "landing_lines"), "order_details"))
+
+
+def customer_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    return customer_retention(sales_fact(read_table(spark, root, "landing_lines")))

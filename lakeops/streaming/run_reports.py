@@ -16,7 +16,7 @@ from ..tables import stream_table
 
 RUN = ["run_id", "process", "module", "sequence"]
 PARTIAL_SCHEMA = ("run_id long, process string, module string, sequence int, started_at timestamp_ntz, "
-                  "last_end struct<event_at: timestamp_ntz, status: string>, batch long")
+                  "last_end struct<event_at: timestamp_ntz, status: string>, started boolean, batch long")
 
 
 def partial_runs(reports: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def partial_runs(reports: DataFrame) -> DataFrame:
     ended = F.struct("event_at", normalised_status().alias("status"))
     return reports.filter(F.col("kind").isin("START", "END")).groupBy(*RUN).agg(
         F.min(F.when(F.col("kind") == "START", F.col("event_at"))).alias("started_at"),
-        F.max(F.when(F.col("kind") == "END", ended)).alias("last_end"))
+        F.max(F.when(F.col("kind") == "END", ended)).alias("last_end"), F.max(F.col("kind") == "START").alias("started"))
 
 
 def pair_reports(reports: DataFrame, table_path: str, checkpoint: str) -> None:
@@ -39,9 +39,8 @@ def pair_reports(reports: DataFrame, table_path: str, checkpoint: str) -> None:
 def read_runs(spark: SparkSession, table_path: str) -> DataFrame:
     """The runs reported so far: closed, open (no end yet) or lost_start (an end only)."""
     runs = spark.read.schema(PARTIAL_SCHEMA).parquet(table_path).groupBy(*RUN).agg(
-        F.min("started_at").alias("started_at"), F.max("last_end").alias("last_end"))
-    state = (F.when(F.col("last_end").isNull(), "open").when(F.col("started_at").isNull(), "lost_start")
-             .otherwise("closed"))
+        F.min("started_at").alias("started_at"), F.max("last_end").alias("last_end"), F.max("started").alias("started"))
+    state = F.when(F.col("last_end").isNull(), "open").when(F.col("started"), "closed").otherwise("lost_start")
     return runs.select(*RUN, "started_at", F.col("last_end.event_at").alias("ended_at"),
                        F.col("last_end.status").alias("status"), state.alias("state"))
 

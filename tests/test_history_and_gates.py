@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from lakeops.operators.names import near_names
 from lakeops.operators.timelines import last_until, points_in_spans
-from lakeops.plans import operations, step_patterns
+from lakeops.plans import ingest, operations, sales, step_patterns
 from lakeops.plans.logs import run_log_records, run_step_durations
+from lakeops.sinks import writers
+from lakeops.streaming import run_reports
 from lakeops.tables import SCHEMAS, read_table
 
 from .helpers import assert_same_rows
@@ -129,3 +131,65 @@ def test_step_patterns_match_all_subsequences(spark, sf_small):
     assert want
     assert_same_rows(step_patterns.step_patterns(logs).collect(), want)
     assert step_patterns.step_patterns(logs.where(F.lit(False))).collect() == []
+
+
+def test_recovery_plan_matches_a_walk_over_each_date(spark, sf_small):
+    runs, edges = (read_table(spark, sf_small, t) for t in ("runs_target", "process_edges"))
+    statuses = defaultdict(set)
+    for r in runs.select("run_date", "process", "module", "status").distinct().collect():
+        statuses[r.run_date, r.process.strip(" "), r.module.strip(" ")].add((r.status or "").strip(" ").upper())
+    after, before = defaultdict(set), defaultdict(set)
+    for e in edges.collect():
+        node, ahead = (e.process.strip(" "), e.module.strip(" ")), (e.predecessor_process.strip(" "), e.predecessor_module.strip(" "))
+        if node != ahead:
+            after[ahead].add(node)
+            before[node].add(ahead)
+    want = []
+    for date in {d for d, _, _ in statuses}:
+        failed = {(p, m) for (d, p, m), s in statuses.items() if d == date and s & {"FAILED", "ABORTED"} and "SUCCESS" not in s}
+        plan, todo = set(), list(failed)
+        while todo:
+            node = todo.pop()
+            if node not in plan:
+                plan.add(node)
+                todo += after[node]
+        wave, number = {}, 1
+        while ready := [n for n in plan if n not in wave and all(b in wave for b in before[n] & plan)]:
+            wave.update(dict.fromkeys(ready, number))
+            number += 1
+        want += [(date, *n, "failed" if n in failed else "repeat" if (date, *n) in statuses else "blocked", wave.get(n)) for n in plan]
+    assert_same_rows(operations.recovery_plan(runs, edges).collect(), want)
+
+
+def test_retention_counts_customers_once_a_month(spark):
+    day = dt.date
+    # Invented for the test: a month without orders, repeated lines, amounts that are all missing.
+    lines = [("a", day(2024, 1, 5), 10.0), ("a", day(2024, 1, 5), 10.0), ("b", day(2024, 1, 31), None), ("a", day(2024, 3, 1), 5.0),
+             ("b", day(2025, 1, 1), None), ("c", day(2024, 3, 9), 2.0), (None, day(2024, 3, 9), 2.0), ("d", None, 1.0)]
+    found = sales.customer_retention(spark.createDataFrame(lines, "customer_id string, order_date date, net_amount double"))
+    assert found.schema.simpleString() == ("struct<cohort_month:date,order_month:date,months_later:int,cohort_customers:bigint,"
+                                           "customers:bigint,retention:double,net_sales:double>")
+    assert_same_rows(found.collect(), [
+        (day(2024, 1, 1), day(2024, 1, 1), 0, 2, 2, 1.0, 20.0), (day(2024, 1, 1), day(2024, 3, 1), 2, 2, 1, 0.5, 5.0),
+        (day(2024, 1, 1), day(2025, 1, 1), 12, 2, 1, 0.5, 0.0), (day(2024, 3, 1), day(2024, 3, 1), 0, 1, 1, 1.0, 2.0)])
+
+
+def test_delimited_files_keep_every_text(spark, tmp_path):
+    texts = [None, "", " ", "\\N", "\\\\N", "a\rb", "\r", "a\nb\r\n", "\\n", "\\\n\\", 'q"|', '"', "\\r\\", "é|"]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "id int, `a.b` string, c string")
+    writers.csv_write(df, f"{tmp_path}/texts")
+    assert sorted(writers.csv_read(spark, f"{tmp_path}/texts", "id int, `a.b` string, c string").collect()) == sorted(df.collect())
+
+
+def test_a_changed_catalog_moves_runs_between_the_tables(spark, sf_tiny, tmp_path):
+    runs, catalog = read_table(spark, sf_tiny, "runs_target"), read_table(spark, sf_tiny, "catalog_target")
+    clean, quarantine = f"{tmp_path}/clean", f"{tmp_path}/quarantine"
+    rows = [ingest.ingest_runs(runs, known, clean, quarantine) or (spark.read.parquet(clean).count(), spark.read.parquet(quarantine).count())
+            for known in (catalog, catalog.where("module = 'LOAD'"), catalog)]
+    assert rows[0] == rows[2] and rows[1][0] < rows[0][0] and rows[1][1] > rows[0][1]
+
+
+def test_reports_without_a_time_still_close_a_run(spark, tmp_path):
+    rows = [(1, 1, 7, "START", "p", "m", 1, None, None), (2, 1, 7, "END", "p", "m", 1, DAY, "SUCCESS")]
+    spark.createDataFrame(rows, SCHEMAS["run_reports"]).write.parquet(f"{tmp_path}/run_reports.parquet")
+    assert run_reports.run_report_pairing_job(spark, str(tmp_path)).first().state == "closed"
