@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keys import FAILED_STATUSES, FINISHED_STATUSES, elapsed_seconds, normalised_status
@@ -102,35 +102,51 @@ def failure_root_causes(runs: DataFrame, edges: DataFrame, max_rounds: int = 100
         "run_date", F.col("np").alias("process"), F.col("nm").alias("module"), "root_process", "root_module", "hops")
 
 
-def recovery_plan(runs: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def recovery_plan(runs: DataFrame, edges: DataFrame, rounds_per_check: int = 8) -> DataFrame:
     """For every business date its failed nodes and all that depend on them, in waves to launch one after the other.
 
-    The plan spreads along the arcs one hop a round, for all dates at once; a node reached before is not followed again.
+    Sixty-four dates stand in the bits of one number, so all dates are planned at once and a node has a row for each
+    two months. First the failures spread along the arcs. Then each round keeps waiting, of a node's planned dates, those
+    on which a predecessor still waited; the wave counts these rounds, and what waits for ever hangs on a loop.
     """
     checkpoint_root(runs.sparkSession)
-    status, node = normalised_status(), ["run_date", *graph.NODE]
+    status, slot = normalised_status(), [*graph.NODE, "block"]
     ran = runs.groupBy("run_date", *_node()).agg(
         F.max(status.isin(*FAILED_STATUSES)).alias("failed"), F.max(status == "SUCCESS").alias("succeeded")).select(
-        *node, F.expr("failed is true and succeeded is not true").alias("failed")).checkpoint()
+        "run_date", *graph.NODE, F.expr("failed is true and succeeded is not true").alias("failed")).checkpoint()
     arcs = _arcs(edges).filter("np != ap or nm != am").checkpoint()
-    planned = newest = ran.filter("failed").select(*node)
-    for number in range(1, max_rounds):
-        reached = newest.toDF("run_date", "ap", "am")
-        newest = arcs.join(reached, graph.ANC).select(*node).distinct().join(planned, node, "left_anti").checkpoint()
-        if newest.isEmpty():
-            break
-        planned = planned.union(newest)
-        if number % 16 == 0:
-            planned = planned.checkpoint()
-    else:
-        raise RuntimeError(f"the plan did not settle in {max_rounds} rounds")
-    planned = planned.checkpoint()
-    # A date and a process together make the first part of a node, so every date is ordered for itself.
-    within = arcs.join(planned, graph.NODE).join(planned.toDF("run_date", *graph.ANC), ["run_date", *graph.ANC]).select(
-        F.struct("run_date", "np").alias("np"), "nm", F.struct("run_date", F.col("ap").alias("np")).alias("ap"), "am")
-    waves = graph.peel_layers(within, planned.select(F.struct("run_date", "np").alias("np"), "nm"))
+    day = F.unix_date("run_date")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(64)))
+    failed = ran.filter("failed").groupBy(*graph.NODE, F.floor(day / 64).alias("block")).agg(F.bit_or(bit).alias("dates")).checkpoint()
+
+    def passed_on(state: DataFrame, dates: Column) -> DataFrame:
+        ahead = state.select(F.col("np").alias("ap"), F.col("nm").alias("am"), "block", dates.alias("dates")).filter("dates != 0")
+        return arcs.join(ahead, graph.ANC).select(*slot, "dates")
+
+    planned, size, before = failed, 0, -1
+    while size != before:
+        for _ in range(rounds_per_check):
+            planned = passed_on(planned, F.col("dates")).union(failed).groupBy(*slot).agg(F.bit_or("dates").alias("dates"))
+        planned = planned.checkpoint()
+        before, size = size, planned.agg(F.sum(F.bit_count("dates"))).first()[0]
+
+    waits = planned.select(*slot, F.array("dates").alias("waits"))
+    last = F.element_at("waits", -1)
+    size, before = 0, -1
+    while size != before:
+        # Each round reads the last one twice, so it is stored every time.
+        waits = passed_on(waits, last).unionByName(waits, allowMissingColumns=True).groupBy(*slot).agg(
+            F.max("waits").alias("waits"), F.coalesce(F.bit_or("dates"), F.lit(0)).alias("held")).filter("waits is not null").select(
+            *slot, F.concat("waits", F.array(F.get("waits", F.lit(0)).bitwiseAND(F.col("held")))).alias("waits")).checkpoint()
+        before, size = size, waits.agg(F.sum(F.bit_count(last))).first()[0]
+
+    place = F.col("place")
+    rounds = F.size(F.filter("waits", lambda dates: F.getbit(dates, place) == 1))
+    rows = waits.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63)))).filter(F.getbit(F.get("waits", F.lit(0)), place) == 1)
     reason = F.when(F.col("failed"), "failed").when(F.col("failed").isNotNull(), "repeat").otherwise("blocked")
-    return waves.select("np.run_date", "np.np", "nm", (F.col("layer") + 1).cast("int").alias("wave")).join(ran, node, "left").select(
+    return rows.select(F.date_from_unix_date((F.col("block") * 64 + place).cast("int")).alias("run_date"), *graph.NODE,
+                       F.when(F.getbit(last, place) == 0, rounds).alias("wave")).join(
+        ran, ["run_date", *graph.NODE], "left").select(
         "run_date", F.col("np").alias("process"), F.col("nm").alias("module"), reason.alias("reason"), "wave")
 
 
