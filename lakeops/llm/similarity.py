@@ -3,13 +3,16 @@
 A document is the set of its five-word shingles, and two documents link when their Jaccard similarity is at
 least 0.8. Each shingle is XORed into one 64-bit word of a sketch, so every bit is a parity and two sketches
 differ in no more words than the sets differ in shingles. Similar documents must therefore agree in some of the
-rarest words of their sketches (the pigeonhole principle). Documents of like size share a sketch length. Those that
-meet in such a word are compared exactly.
+rarest words of their sketches (the pigeonhole principle). Documents of like size share a sketch length.
 
-Equal sets count as one class throughout. For components not every pair is needed: in a group that shares a sketch word, members are compared with a few
-leaders at a time (1, then 32, then 1,024), and only while the group still spans several components. A large group of
-near copies so costs about one comparison for each member, and no link between components is lost. ``similar_pairs``
-compares every two members instead and returns each pair, which grows with the square of a group's size.
+Before two sets are compared, so are their parity bit sketches, in which every shingle flips one bit: these cannot
+differ in more bits than the sets differ in shingles, which rules out almost all pairs that only share a passage.
+
+Equal sets count as one class throughout. For components not every pair is needed: each class is first compared with one
+other class for each of a few of its sketch words, which joins the near copies of a large group. Only classes that share
+a word and are still in different components are then compared with each other, so no link between components is lost.
+``similar_pairs`` compares all classes that share a word and returns each pair, which grows with the square of a group's
+size.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.llm.components import connected_components
@@ -28,9 +31,10 @@ from lakeops.tables import read_table
 
 SHINGLE = 5
 RANGE_WORDS = 4_000_000
-LEADERS = 32
+FIRST_WORDS = 4
 _BLOCK_WORDS = 2_000_000
 _TABLE_BITS = np.uint64(63)
+_SKETCHES = pa.list_(pa.struct([("band", pa.int32()), ("size", pa.int64()), ("bits", pa.binary())]))
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -51,14 +55,9 @@ def most_differences(size: np.ndarray | int) -> np.ndarray | int:
 
 
 def sketch(found: np.ndarray) -> list[np.ndarray]:
-    """The words of the set's sketches as keys; the low bits name the size band.
-
-    Band t holds sizes from 2**t to 2**(t+1), and the smallest quarter above it, which may link downwards.
-    """
-    size = len(found)
-    band = size.bit_length() - 1
+    """The words of the set's sketches as keys; the low bits name the size band."""
     out = []
-    for t in (band, band - 1) if band and 4 * size <= 5 * 2 ** band else (band,):
+    for t in _bands(len(found)):
         slots = (mix(found ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(max(64, 5 * 2 ** t // 8)))
         order = np.argsort(slots, kind="stable")
         slots, values = slots[order], mix(found[order] + np.uint64(7))
@@ -68,6 +67,19 @@ def sketch(found: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def _bands(size: int) -> tuple[int, ...]:
+    """Band t holds sizes from 2**t to 2**(t+1), and the smallest quarter above it, which may link downwards."""
+    band = size.bit_length() - 1
+    return (band, band - 1) if band and 4 * size <= 5 * 2 ** band else (band,)
+
+
+def bit_sketch(found: np.ndarray, band: int) -> bytes:
+    """The parity of the shingles at every bit, one to two bits for each shingle of the band's sets."""
+    flips = np.bincount((mix(found ^ np.uint64(0xD6E8FEB86659FD93)) % np.uint64(max(64, 2 ** (band + 1)))).astype(np.int64),
+                        minlength=max(64, 2 ** (band + 1)))
+    return np.packbits((flips & 1).astype(np.uint8)).tobytes()
+
+
 def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
     return (t.as_buffer().to_pybytes() if t.is_valid else b"" for t in batch["text"])
 
@@ -120,10 +132,13 @@ def _shared_words(documents: DataFrame) -> DataFrame:
             order = np.argsort(part, kind="stable")
             part, owner, keys = part[order], owner[order], keys[order]
             cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-            pieces = list(zip(cuts, np.r_[cuts[1:], len(part)]))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(part[cuts]), pa.array([owner[a:b].tobytes() for a, b in pieces], pa.binary()),
-                 pa.array([keys[a:b].tobytes() for a, b in pieces], pa.binary())], ["part", "owners", "keys"])
+            rows = [[], [], []]
+            for a, b in zip(cuts, np.r_[cuts[1:], len(part)]):
+                firsts = a + np.flatnonzero(np.r_[True, owner[a + 1:b] != owner[a:b - 1]])  # an owner's words stand together
+                for row, values in zip(rows, (owner[firsts], np.diff(np.r_[firsts, b]).astype(np.uint32), keys[a:b])):
+                    row.append(values.tobytes())
+            return pa.RecordBatch.from_arrays([pa.array(part[cuts]), *(pa.array(r, pa.binary()) for r in rows)],
+                                              ["part", "owners", "words", "keys"])
 
         for batch in batches:
             for text in _texts(batch):
@@ -138,7 +153,8 @@ def _shared_words(documents: DataFrame) -> DataFrame:
             yield block()
 
     def count(table: pa.Table) -> pa.Table:
-        owner = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
+        owner = np.repeat(np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64),
+                          np.frombuffer(b"".join(table["words"].to_pylist()), np.uint32))
         keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
         order = np.lexsort((owner, keys))
         owner, keys = owner[order], keys[order]
@@ -156,7 +172,8 @@ def _shared_words(documents: DataFrame) -> DataFrame:
                          "keys": pa.array([keys[a:b].tobytes() for a, b in pieces], pa.binary()),
                          "counts": pa.array([counts[a:b].astype(np.int64).tobytes() for a, b in pieces], pa.binary())})
 
-    return documents.select("text").mapInArrow(hash_all, "part int, owners binary, keys binary").groupBy("part").applyInArrow(
+    return documents.select("text").mapInArrow(
+        hash_all, "part int, owners binary, words binary, keys binary").groupBy("part").applyInArrow(
         count, "class long, keys binary, counts binary")
 
 
@@ -187,20 +204,35 @@ def _posted(shared: DataFrame, classes: DataFrame) -> DataFrame:
         choose, "word long, class long, own long, size long")
 
 
+def _joined(pairs: DataFrame, values: DataFrame, names: list[str], on: list[str]) -> DataFrame:
+    """The pairs with the named values of either class."""
+    for side in "ab":
+        pairs = pairs.join(values.select(F.col("class").alias(side), *on, *(F.col(n).alias(f"{n}_{side}") for n in names)), [side, *on])
+    return pairs
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs a, b whose sets are similar."""
+    """The pairs a, b whose sets are similar. Pairs name a size band that both classes are in."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differing = [int(np.bitwise_count(np.frombuffer(one.as_buffer(), np.uint8) ^ np.frombuffer(other.as_buffer(), np.uint8)).sum())
+                         for one, other in zip(batch["bits_a"], batch["bits_b"])]
+            sizes = np.array(batch["size_a"]) + np.array(batch["size_b"])
+            yield batch.select(["a", "b"]).filter(pa.array(9 * np.array(differing, np.int64) <= sizes, pa.bool_()))
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for one, other in zip(batch["set_a"], batch["set_b"]):
+            for one, other in zip(batch["found_a"], batch["found_b"]):
                 x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other))
                 common = len(x) + len(y) - len(np.union1d(x, y))
                 linked.append(100 * common >= 80 * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    one = sets.select(F.col("class").alias("a"), F.col("found").alias("set_a"))
-    other = sets.select(F.col("class").alias("b"), F.col("found").alias("set_b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(verify, "a long, b long")
+    sketches = sets.select("class", F.explode("sketches").alias("sketch")).select("class", "sketch.*")
+    close = _joined(pairs, sketches, ["bits", "size"], ["band"]).select(
+        "a", "b", "bits_a", "bits_b", "size_a", "size_b").mapInArrow(near, "a long, b long").distinct()
+    return _joined(close, sets, ["found"], []).select("a", "b", "found_a", "found_b").mapInArrow(verify, "a long, b long")
 
 
 def _near(size: str, other: str) -> Column:
@@ -216,46 +248,49 @@ def _prepared(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, Da
     classes = described.where("size > 0").groupBy("class").agg(
         F.min("place").alias("place"), *(F.first(c).alias(c) for c in ("size", "words", "words_below")))
     posted = _posted(_shared_words(documents), classes)
-    members = posted.withColumn("place", F.row_number().over(Window.partitionBy("word").orderBy("own", "class"))).checkpoint()
-    groups = members.groupBy("word").agg(F.max("place").alias("last")).where("last > 1")
-    members = members.join(groups, "word").checkpoint()
+    shared = posted.groupBy("word").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    members = posted.join(shared, "word").select("word", "class", "size", F.col("word").bitwiseAND(63).cast("int").alias("band")).checkpoint()
 
     def hash_set(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch["class"], pa.array([shingles(t).tobytes() for t in _texts(batch)], pa.binary())], ["class", "found"])
+            sets = [shingles(t) for t in _texts(batch)]
+            sketches = [[{"band": t, "size": len(found), "bits": bit_sketch(found, t)} for t in _bands(len(found))] for found in sets]
+            yield pa.RecordBatch.from_arrays([batch["class"], pa.array([found.tobytes() for found in sets], pa.binary()),
+                                              pa.array(sketches, _SKETCHES)], ["class", "found", "sketches"])
 
+    # Rows repeated whole share a place, so their set comes several times.
     compared = members.select("class").distinct().join(classes, "class").select("class", "place")
-    sets = keyed.select("place", "text").dropDuplicates(["place"]).join(compared, "place").select(
-        "class", "text").mapInArrow(hash_set, "class long, found binary").checkpoint()
+    sets = keyed.select("place", "text").join(compared, "place").select("class", "text").mapInArrow(
+        hash_set, "class long, found binary, sketches array<struct<band: int, size: long, bits: binary>>").dropDuplicates(
+        ["class"]).checkpoint()
     return described, classes, members, sets
 
 
 def _linked(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The described rows; and per class its first place, and its component, named by one of the component's classes."""
     described, classes, members, sets = _prepared(documents)
-    links, labels = None, None
-    done, until = 0, 1
-    while not members.where(F.col("last") > done + 1).isEmpty():
-        labelled = members.withColumn("label", F.col("class")) if labels is None else members.join(
-            labels, F.col("class") == F.col("node"), "left").withColumn("label", F.coalesce("component", "class"))
-        labelled = labelled.select("word", "class", "own", "size", "place", "last", "label")
-        open_ = labelled.groupBy("word").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        members = labelled.join(open_.select("word"), "word").where(F.col("last") > done + 1).checkpoint()
-        leaders = members.where((F.col("place") > done) & (F.col("place") <= until)).select(
-            "word", F.col("class").alias("b"), F.col("place").alias("at"), F.col("label").alias("other"),
-            F.col("size").alias("other_size"))
-        pairs = members.join(leaders, "word").where(
-            (F.col("place") > F.col("at")) & (F.col("label") != F.col("other")) & _near("size", "other_size")).select(
-            F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct()
-        found = _similar(pairs, sets)
-        links = (found if links is None else links.union(found)).checkpoint()
-        labels = connected_components(links)
-        members = members.drop("label")
-        done, until = until, until * LEADERS
-
-    empty = documents.sparkSession.createDataFrame([], "node long, component long")
-    return described, classes.join(labels if labels is not None else empty, F.col("class") == F.col("node"), "left").select(
+    # Near copies share most of their words, so with a few words each, chosen alike, they meet the same other class.
+    chosen = F.slice(F.array_sort(F.collect_list(F.struct(F.xxhash64("word"), "word", "band"))), 1, FIRST_WORDS)
+    first = members.groupBy("class", "size").agg(F.explode(chosen).alias("word")).select("class", "size", "word.word", "word.band")
+    leaders = first.groupBy("word").agg(F.min(F.struct("class", "size")).alias("leader"))
+    pairs = first.join(leaders, "word").where("class != leader.class").where(_near("size", "leader.size"))
+    links = _similar(pairs.select(F.col("leader.class").alias("a"), F.col("class").alias("b"), "band").distinct(), sets).checkpoint()
+
+    labels = connected_components(links)
+    labelled = members.join(labels, F.col("class") == F.col("node"), "left").select(
+        "word", "class", "size", "band", F.coalesce("component", "class").alias("label"))
+    # In each word the component with most classes is compared with the others only, and never with itself.
+    counted = labelled.groupBy("word", "label").agg(F.count(F.lit(1)).alias("times")).groupBy("word").agg(
+        F.max_by("label", F.struct("times", "label")).alias("most"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
+    open_ = labelled.join(counted, "word").checkpoint()
+    other = open_.select("word", F.col("class").alias("with"), F.col("size").alias("other_size"), F.col("label").alias("other"))
+    pairs = open_.where("label != most").join(other, "word").where(
+        (F.col("label") != F.col("other")) & _near("size", "other_size")).select(
+        F.least("class", "with").alias("a"), F.greatest("class", "with").alias("b"), "band").distinct()
+    more = _similar(pairs, sets).checkpoint()
+    labels = labels if more.isEmpty() else connected_components(links.union(more))
+
+    return described, classes.join(labels, F.col("class") == F.col("node"), "left").select(
         "class", "place", F.coalesce("component", "class").alias("component"))
 
 
@@ -280,7 +315,7 @@ def similar_pairs(documents: DataFrame) -> DataFrame:
     described, classes, members, sets = _prepared(documents)
     others = members.select("word", F.col("class").alias("b"), F.col("size").alias("other_size"))
     pairs = members.join(others, "word").where((F.col("class") < F.col("b")) & _near("size", "other_size")).select(
-        F.col("class").alias("a"), "b").distinct()
+        F.col("class").alias("a"), "b", "band").distinct()
     links = _similar(pairs, sets).union(classes.select("class", "class"))
     rows = described.select("class", "size", _place(F.monotonically_increasing_id()).alias("place")).checkpoint().where("size > 0")
     one, other = (rows.select(F.col("class").alias(c), F.col("place").alias(f"place_{c}")) for c in "ab")
