@@ -25,7 +25,7 @@ TRAINED_ROLE = "assistant"
 
 # Strings that a tokenizer or a template may read as control tokens. Inside a text, each gets one more
 # backslash after its first character, which rendering back takes away again.
-ESCAPE = (r"(<)(\\*+)(\|[A-Za-z_]++\|>|/?s>)", r"(\[)(\\*+)(/?INST\])")
+ESCAPE = (r"(<)(\\*+)(\|[A-Za-z0-9_-]++\|>|/?s>|</?[A-Z]++>>)", r"(\[)(\\*+)(/?[A-Z_]++\])")
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:

@@ -133,12 +133,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both tables have vec_id and embedding; a query never finds its own vec_id. The graphs propose, and the score is
     the cosine of the original vectors in double precision; ties go to the smaller vec_id. Vectors without a
-    direction take no part. Equal vectors share one point of the graph and at most ``k + 1`` of their smallest ids,
+    direction or a vec_id take no part. Equal vectors share one point of the graph and at most ``k + 1`` of their smallest ids,
     as no query can need more. Vectors are compared with those of the same length only.
     """
     checkpoint_root(vectors.sparkSession)
     copies = Window.partitionBy("embedding").orderBy("vec_id")
-    distinct = usable(vectors.select("vec_id", "embedding")).withColumn(
+    distinct = usable(vectors.select("vec_id", "embedding").where("vec_id is not null")).withColumn(
         "copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).groupBy("embedding").agg(
         F.array_sort(F.collect_list("vec_id")).alias("ids"))
     shards = 1 + vectors.count() // SHARD_VECTORS
@@ -160,7 +160,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         index, "size int, shard int, vectors binary, edges binary, owners binary").checkpoint()
 
     blocks = 1 + queries.count() // QUERY_BLOCK
-    asked = usable(queries.select("vec_id", "embedding")).withColumn("size", F.size("embedding")).withColumn(
+    asked = usable(queries.select("vec_id", "embedding").where("vec_id is not null")).withColumn("size", F.size("embedding")).withColumn(
         "block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
 
     def gather(table: pa.Table) -> pa.Table:
@@ -189,7 +189,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
                                                  ["query_id", "vec_id", "score"])
 
-    pairs = asked.join(graphs, "size").select("size", "vectors", "edges", "owners", "ids", "asked")
+    # Every shard gets its own copy of the small query blocks, so as many tasks search as there are shards.
+    copied = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    pairs = copied.repartition(shards, "size", "shard").join(graphs, ["size", "shard"]).select("size", "vectors", "edges", "owners", "ids", "asked")
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

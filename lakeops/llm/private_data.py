@@ -33,6 +33,10 @@ def _phone_length(hit: Column) -> Column:
     return F.length(_digits(hit)).between(10, 15)
 
 
+def _phone_length_at_home(hit: Column) -> Column:
+    return F.length(_digits(hit)).between(8, 12)
+
+
 def _mod_97(hit: Column) -> Column:
     """The ISO 7064 check of an account number: country and check digits go last, A counts 10 to Z 35."""
     compact = F.regexp_replace(hit, " ", "")
@@ -59,6 +63,8 @@ class Kind:
 LEAST_SCORE = 0.5
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.4
+BLOCK = 256
+_SPANS = "array<struct<start: int, rank: int, end: int, kind: string, hit: string, score: double>>"
 
 # Matches begin where a run of their characters begins or the last match ended, and repetitions are
 # possessive: long runs are read once and need no stack.
@@ -72,37 +78,54 @@ KINDS = [
                  r"(?![A-Za-z0-9])", _mod_97, 0.8, r"(?i)iban|account|konto|compte|cuenta"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda hit: ~hit.rlike("^(?:000|666|9)|-00-|-0000$"), 0.3, r"(?i)\bssn\b|social security"),
+    Kind("local_phone", r"(?<![0-9+./-])(?<![0-9+][\x20])0[0-9]{1,4}[\x20/-][0-9]{2,4}(?:[\x20-]?[0-9]{2,4}){1,3}+(?![0-9-])",
+         _phone_length_at_home, 0.3, r"(?i)\bphone|\btel\b|\bcall\b|mobile|telefon|t\u00e9l\u00e9phone|tel\u00e9fono|m\u00f3vil"),
+    Kind("birth_date", r"(?<![0-9./-])[0-3]?[0-9][./-][01]?[0-9][./-](?:19|20)[0-9]{2}(?![0-9./-])", lambda hit: F.lit(True), 0.3,
+         r"(?i)\bborn\b|birth|geboren|\bn\u00e9e?\b|naissance|nacid[oa]|nacimiento"),
 ]
 
 
+def _fold(items: Column, block: Callable[[Column, Column], Column]) -> Column:
+    """``block`` applied to runs of ``BLOCK`` items with the result for the run before, or NULL; all results in an array.
+
+    Growing an array copies it each time, so a long fold is cut into runs, which keeps its time near the number of items.
+    """
+    def runs(all_items: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.ceil(F.size(all_items) / BLOCK).cast("int") - 1)
+        first = block(F.slice(all_items, 1, BLOCK), F.lit(0))
+        rest = F.slice(numbers, 2, F.size(numbers))
+        return F.aggregate(rest, F.array(first), lambda done, i: F.array_append(
+            done, block(F.slice(all_items, i * BLOCK + 1, BLOCK), F.element_at(done, -1).at)))
+
+    return F.transform(F.array(items), runs)[0]  # as an argument, the items are worked out once
+
+
 def _spans(text: Column, hits: Column, kind: Kind, rank: int) -> Column:
-    """The kept spans of one kind, in order. The text between two matches gives their places."""
+    """The kept spans of one kind, in order. The text between two matches gives their places and their context."""
     gaps = F.split(text, kind.pattern, -1)
-    shape = "struct<at: int, spans: array<struct<start: int, rank: int, end: int, kind: string, hit: string>>>"
+    shape = f"struct<at: int, spans: {_SPANS}>"
 
     def step(done: Column, pair: Column) -> Column:
         start = done.at + F.length(pair.gap)
         end = start + F.length(pair.hit)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                        F.lit(kind.name).alias("kind"), pair.hit.alias("hit"))
+        score = F.lit(kind.score)
+        if kind.context:
+            score = score + F.when(F.right(pair.gap, F.lit(CONTEXT_CHARS)).rlike(kind.context), CONTEXT_SCORE).otherwise(0.0)
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"),
+                        pair.hit.alias("hit"), score.alias("score"))
         return F.struct(end.alias("at"), F.array_append(done.spans, span).alias("spans")).cast(shape)
 
-    pairs = F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit"))
-    start = F.struct(F.lit(0).alias("at"), F.array().alias("spans")).cast(shape)
-    found = F.filter(F.aggregate(pairs, start, step, lambda done: done.spans), lambda span: kind.valid(span.hit))
-    if kind.context:
-        def score(span: Column) -> Column:
-            first = F.greatest(span.start - CONTEXT_CHARS, F.lit(0))
-            near = F.substring(text, first + 1, span.start - first).rlike(kind.context)
-            return F.lit(kind.score) + F.when(near, CONTEXT_SCORE).otherwise(0.0)
+    def block(pairs: Column, at: Column) -> Column:
+        return F.aggregate(pairs, F.struct(at.alias("at"), F.array().alias("spans")).cast(shape), step)
 
-        found = F.filter(found, lambda span: score(span) >= LEAST_SCORE)
-    empty = F.array().cast("array<struct<start: int, rank: int, end: int, kind: string, hit: string>>")
-    return F.when(F.size(hits) > 0, found).otherwise(empty)
+    pairs = F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit"))
+    found = F.flatten(F.transform(_fold(pairs, block), lambda done: done.spans))
+    return F.when(F.size(hits) > 0, F.filter(found, lambda span: kind.valid(span.hit) & (span.score >= LEAST_SCORE))).otherwise(
+        F.array().cast(_SPANS))
 
 
 def find_private_data(documents: DataFrame, name: str = "private") -> DataFrame:
-    """Add an array of spans of ``text``: start, rank of the kind, end (exclusive), kind and matched text.
+    """Add an array of spans of ``text``: start, rank of the kind, end (exclusive), kind, matched text and score.
 
     Places count code points. Spans are ordered by start, then by kind in the order of ``KINDS``; spans
     of different kinds may overlap. A NULL text has none. A column called ``name`` is replaced.
@@ -124,15 +147,22 @@ def mask_private_data(spark: SparkSession, documents: DataFrame, root: str) -> D
     found = find_private_data(documents.select(F.struct("*").alias("document"), "text"), "found")
     text = F.col("text")
 
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring(text, done.at + 1, F.greatest(span.start - done.at, F.lit(0)))
+    shape = "struct<at: int, parts: array<string>>"
+
+    def block(spans: Column, at: Column) -> Column:
+        # The run's own piece of text, so that no place is counted from the start of a long text again and again.
+        end = F.greatest(at, F.array_max(F.transform(spans, lambda span: span.end)))
+        return F.transform(F.array(F.substring(text, at + 1, end - at)), lambda piece: F.aggregate(
+            spans, F.struct(at.alias("at"), F.array().alias("parts")).cast(shape), lambda done, span: _masked(piece, at, done, span).cast(shape)))[0]
+
+    def _masked(piece: Column, first: Column, done: Column, span: Column) -> Column:
+        between = F.substring(piece, done.at - first + 1, F.greatest(span.start - done.at, F.lit(0)))
         mark = F.when(span.start >= done.at, F.concat(F.lit("<"), F.upper(span.kind), F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(done.at, span.end).alias("at"),
-                        F.array_append(done.parts, F.concat(between, mark)).alias("parts"))
+        return F.struct(F.greatest(done.at, span.end).alias("at"), F.array_append(done.parts, F.concat(between, mark)).alias("parts"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate("found", start, step, lambda done: F.concat(
-        F.array_join(done.parts, ""), F.substring(text, done.at + 1, F.length(text))))
+    masked = F.transform(F.array(_fold(F.col("found"), block)), lambda runs: F.concat(
+        F.array_join(F.flatten(F.transform(runs, lambda done: done.parts)), ""),
+        F.substring(text, F.element_at(runs, -1).at + 1, F.length(text))))[0]
     text_after = F.when(F.size("found") > 0, masked).otherwise(text)
     return found.select(*((text_after if c == "text" else F.col("document")[c]).alias(c) for c in documents.columns))
 

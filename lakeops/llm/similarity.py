@@ -31,7 +31,7 @@ from lakeops.tables import read_table
 
 SHINGLE = 5
 RANGE_WORDS = 4_000_000
-FIRST_WORDS = 4
+FIRST_WORDS = 8
 _BLOCK_WORDS = 2_000_000
 _TABLE_BITS = np.uint64(63)
 _SKETCHES = pa.list_(pa.struct([("band", pa.int32()), ("size", pa.int64()), ("bits", pa.binary())]))
@@ -269,10 +269,10 @@ def _prepared(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, Da
 def _linked(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The described rows; and per class its first place, and its component, named by one of the component's classes."""
     described, classes, members, sets = _prepared(documents)
-    # Near copies share most of their words, so with a few words each, chosen alike, they meet the same other class.
+    # Near copies share most of their words, so with a few words each, chosen alike, they meet the same other classes.
     chosen = F.slice(F.array_sort(F.collect_list(F.struct(F.xxhash64("word"), "word", "band"))), 1, FIRST_WORDS)
     first = members.groupBy("class", "size").agg(F.explode(chosen).alias("word")).select("class", "size", "word.word", "word.band")
-    leaders = first.groupBy("word").agg(F.min(F.struct("class", "size")).alias("leader"))
+    leaders = first.groupBy("word").agg(F.min_by(F.struct("class", "size"), F.xxhash64("class", "word")).alias("leader"))
     pairs = first.join(leaders, "word").where("class != leader.class").where(_near("size", "leader.size"))
     links = _similar(pairs.select(F.col("leader.class").alias("a"), F.col("class").alias("b"), "band").distinct(), sets).checkpoint()
 

@@ -64,6 +64,7 @@ def _later(docs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
     """One row for each document with repeats: the hashes of its windows that a smaller doc_id has too."""
+    documents = documents.where("doc_id is not null")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = 1 + int(size / 6 / RANGE_WINDOWS)
 
@@ -121,7 +122,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, n_words, the removed spans of words, and the kept words joined by one space.
 
     Spans are maximal and in order; their end is exclusive. All windows are judged on the given texts, so the result
-    does not depend on the order of removal. A NULL text has no words. Rows that repeat a doc_id are judged alike.
+    does not depend on the order of removal. A NULL text has no words. Rows that repeat a doc_id are judged alike. Rows without
+    a doc_id have no order: they keep all their words, and nothing is removed elsewhere because of them.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

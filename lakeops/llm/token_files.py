@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeops.llm.tokens import TextEncoder, tokenizer_path
-from lakeops.session import fresh_work_dir
+from lakeops.session import checkpoint_root, fresh_work_dir
 from lakeops.tables import read_table
 
 END_ID = 1
 FILE_BYTES = 16_000_000
+NO_ID = -(1 << 63)  # stands in the files for a document without a doc_id
 
 _SKIPPABLE, _TABLE = 0x184D2A50, 0x184D2A5E
 _FOOTER = np.dtype([("frames", "<u4"), ("flags", "u1"), ("magic", "<u4")])
@@ -41,11 +42,11 @@ class TokenFile:
         self._packer = zstandard.ZstdCompressor(level=3)
         self._frames, self._table, self._documents, self.size = [], [], [], 0
 
-    def add(self, doc_id: int, ids: bytes) -> None:
+    def add(self, doc_id: int | None, ids: bytes) -> None:
         frame = self._packer.compress(ids)
         self._frames.append(frame)
         self._table.append((len(frame), len(ids), xxhash.xxh64_intdigest(ids) & 0xFFFFFFFF))
-        self._documents.append((doc_id, len(ids) // 4))
+        self._documents.append((NO_ID if doc_id is None else doc_id, len(ids) // 4))
         self.size += len(frame)
 
     def finish(self) -> bytes:
@@ -84,7 +85,7 @@ def read_documents(data: bytes, wanted: Iterable[int] | None = None) -> Iterator
 def write_token_files(documents: DataFrame, path: str, vocabulary: str, file_bytes: int = FILE_BYTES) -> None:
     """Encode every text and write the ids in ascending doc_id order, in files of about ``file_bytes``.
 
-    A NULL text has the end id only. The files go through Spark's text writer, one row a file, so they reach any
+    A NULL text has the end id only. Documents without a doc_id come first. The files go through Spark's text writer, one row a file, so they reach any
     store that Spark writes to and a lost executor leaves no half-written file. The writer ends each row with
     a separator, which here is the last byte of the format's own ending.
     """
@@ -109,13 +110,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document in the files: doc_id, start (ids before it in all files), n_tokens, ids_crc32."""
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
 
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, data in zip(batch["path"], batch["content"]):
-                documents, _ = read_index(data.as_py())
-                yield pa.RecordBatch.from_pylist([{"file": name.as_py(), "first": int(documents["doc_id"][0]),
-                                                   "tokens": int(documents["tokens"].sum())}])
-
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, data in zip(batch["path"], batch["content"]):
@@ -127,12 +121,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0]), *(pa.array(c, pa.int64()) for c in columns[1:])],
                                                  ["path", "doc_id", "within", "n_tokens", "ids_crc32"])
 
+    checkpoint_root(spark)
+    rows = files.mapInArrow(decode, "path string, doc_id long, within long, n_tokens long, ids_crc32 long").checkpoint()
     before = Window.orderBy("first", "file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
-    starts = files.mapInArrow(totals, "file string, first long, tokens long").select(
+    starts = rows.groupBy(F.col("path").alias("file")).agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("tokens")).select(
         "file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
-    rows = files.mapInArrow(decode, "path string, doc_id long, within long, n_tokens long, ids_crc32 long")
     return rows.join(starts, F.col("path") == F.col("file")).select(
-        "doc_id", (F.col("base") + F.col("within")).alias("start"), "n_tokens", "ids_crc32")
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), (F.col("base") + F.col("within")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def document_token_files(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 # encoded whole, as there the split depends on what follows.
 _PIECE = re.compile(r" ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]+")
 _OTHER_SPACE = re.compile("[\t\x0b-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_SPACES = re.compile("[ \n][ \n]|[ \n]$|\0")
 _LETTERS = "".join(chr(c) for c in (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)) if chr(c).isalpha())
 _WORD = re.compile(rf"( ?[{_LETTERS}]+)([,.;:!?]?)")
 _MOST_PIECES = 1_000_000
@@ -74,4 +75,6 @@ class TextEncoder(dict):
         """The ids' bytes. They equal encoding the text in one piece."""
         if _OTHER_SPACE.search(text):
             return self._whole(text)
+        if not _SPACES.search(text):  # every space starts a piece, and so does every word after a line's end
+            return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").replace("\n", "\0\n\0").strip("\0").split("\0"))) if text else b""
         return b"".join(map(self.__getitem__, _PIECE.findall(text)))

@@ -7,6 +7,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeops.llm import private_data
 
@@ -87,3 +88,25 @@ def test_mask_keeps_other_columns(spark):
     assert sorted(map(tuple, masked.collect()), key=str) == sorted(
         [(1, "to <EMAIL> or <PHONE>!", "x"), *rows[1:]], key=str)
     assert private_data.mask_private_data(spark, documents.limit(0), "").count() == 0
+
+
+def test_very_many_spans_in_one_text(spark):
+    import time
+
+    documents = spark.createDataFrame([(1, "mail a@b.org, né " * 100_000)], "doc_id long, text string")
+    start = time.monotonic()
+    row = private_data.find_private_data(documents).select(F.size("private").alias("n"), F.element_at("private", -1).start.alias("last")).first()
+    assert (row.n, row.last) == (100_000, 17 * 99_999 + 5)
+    masked = private_data.mask_private_data(spark, documents, "").first().text
+    assert masked == "mail <EMAIL>, né " * 100_000
+    assert time.monotonic() - start < 60
+
+
+def test_context_decides_for_weak_kinds(spark):
+    # All invented for the test.
+    texts = {"national_id": ("SSN 123-45-6789", "part 123-45-6789"), "local_phone": ("Tel 0171 555 0199", "order 0171 555 0199"),
+             "birth_date": ("born 3.4.1987", "built 3.4.1987")}
+    for kind, (with_words, without) in texts.items():
+        rows = private_data.find_private_data(spark.createDataFrame([(with_words,), (without,)], "text string")).collect()
+        assert [[s.kind for s in r.private] for r in rows] == [[kind], []]
+        assert abs(rows[0].private[0].score - 0.7) < 1e-9
