@@ -12,7 +12,6 @@ then of their hash. An empty table has neither leaves nor a root. Other columns
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
