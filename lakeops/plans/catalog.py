@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import join_with_small
 from ..session import fresh_work_dir
 from ..sinks import writers
 from ..functions.keys import simple_upper
