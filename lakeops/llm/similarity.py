@@ -10,7 +10,8 @@ differ in more bits than the sets differ in shingles, which rules out almost all
 
 Equal sets count as one class throughout. For components not every pair is needed: each class is first compared with one
 other class for each of a few of its sketch words, which joins the near copies of a large group. Only classes that share
-a word and are still in different components are then compared with each other, so no link between components is lost.
+a word and are still in different components are then compared with each other, block by block, so no link between
+components is lost.
 ``similar_pairs`` compares all classes that share a word and returns each pair, which grows with the square of a group's
 size.
 """
@@ -32,6 +33,7 @@ from lakeops.tables import read_table
 SHINGLE = 5
 RANGE_WORDS = 4_000_000
 FIRST_WORDS = 8
+BLOCK_SHINGLES = 200_000
 _BLOCK_WORDS = 2_000_000
 _TABLE_BITS = np.uint64(63)
 _SKETCHES = pa.list_(pa.struct([("band", pa.int32()), ("size", pa.int64()), ("bits", pa.binary())]))
@@ -73,11 +75,15 @@ def _bands(size: int) -> tuple[int, ...]:
     return (band, band - 1) if band and 4 * size <= 5 * 2 ** band else (band,)
 
 
-def bit_sketch(found: np.ndarray, band: int) -> bytes:
-    """The parity of the shingles at every bit, one to two bits for each shingle of the band's sets."""
-    flips = np.bincount((mix(found ^ np.uint64(0xD6E8FEB86659FD93)) % np.uint64(max(64, 2 ** (band + 1)))).astype(np.int64),
-                        minlength=max(64, 2 ** (band + 1)))
-    return np.packbits((flips & 1).astype(np.uint8)).tobytes()
+def _bit_sketches(sets: list[np.ndarray], band: int) -> np.ndarray:
+    """Per set, the parity of its shingles at every bit, one to two bits for each shingle of the band's sets."""
+    bits = max(64, 2 ** (int(band) + 1))
+    if not sets:
+        return np.zeros((0, bits // 64), np.uint64)
+    places = (mix(np.concatenate(sets) ^ np.uint64(0xD6E8FEB86659FD93)) % np.uint64(bits)).astype(np.int64)
+    places += np.repeat(np.arange(len(sets)) * bits, [len(s) for s in sets])
+    flips = np.bincount(places, minlength=len(sets) * bits) & 1
+    return np.packbits(flips.astype(np.uint8).reshape(len(sets), bits), axis=1).view(np.uint64)
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
@@ -235,6 +241,82 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return _joined(close, sets, ["found"], []).select("a", "b", "found_a", "found_b").mapInArrow(verify, "a long, b long")
 
 
+def _families(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What is left to compare: the classes that ask (class, label, size, family), and the members of all families.
+
+    ``shared`` has a row for each sketch word of a class: word, class, size, its component's ``label``, and ``most``, the
+    label with most classes in the word. A component belongs to the family of the label that is ``most`` in most of its
+    words, so a large group of near copies is one family. A class asks each family that it shares a word with.
+    """
+    votes = shared.groupBy("label", "most").agg(F.count(F.lit(1)).alias("times"))
+    homes = votes.groupBy("label").agg(F.max_by("most", F.struct("times", "most")).alias("family"))
+    families = shared.groupBy("word", "label").agg(F.min("size").alias("low"), F.max("size").alias("high")).join(
+        homes, "label").groupBy("word", "family").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    asking = shared.where("label != most").join(families, "word").where("5 * size >= 4 * low AND 4 * size <= 5 * high")
+    columns = ["class", "label", "size", "family"]
+    return asking.select(columns).distinct().checkpoint(), shared.select(columns[:3]).distinct().join(homes, "label").select(columns)
+
+
+def _similar_in_blocks(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links a, b between classes that share a sketch word and have different labels, one at least for each two labels.
+
+    Members and askers of a family are dealt into blocks of bounded size, and each two blocks meet in one group. So the
+    pairs of a large family never become rows.
+    """
+    asking, members = _families(shared)
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("family").agg((1 + F.sum(F.col("size") + 64) / BLOCK_SHINGLES).cast("int").alias(name))
+
+    def own(name: str) -> Column:
+        return F.pmod(F.xxhash64("class"), F.col(name)).cast("int")
+
+    def every(name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+
+    counts = blocks(asking, "ask_blocks").join(blocks(members, "blocks"), "family")
+    rows = asking.join(counts, "family").select(
+        "family", "class", "label", F.lit(True).alias("asks"), own("ask_blocks").alias("ask_block"), every("blocks").alias("block"))
+    rows = rows.union(members.join(counts, "family").select(
+        "family", "class", "label", F.lit(False), every("ask_blocks"), own("blocks")))
+    return rows.join(sets.select("class", "found"), "class").groupBy("family", "ask_block", "block").applyInArrow(
+        _links_of_blocks, "a long, b long")
+
+
+def _links_of_blocks(table: pa.Table) -> pa.Table:
+    """Links of the asking classes to the others; one for each asking class and label."""
+    asks = table["asks"].to_numpy()
+    classes, labels = table["class"].to_numpy(), table["label"].to_numpy()
+    found = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["found"]]
+    sizes = np.array([len(f) for f in found])
+    members = np.flatnonzero(~asks)
+    members = members[np.argsort(sizes[members], kind="stable")]
+    links: list[tuple[int, int]] = []
+    bands = np.array([int(n).bit_length() - 1 for n in sizes])
+    for band in np.unique(bands[asks]):
+        askers = np.flatnonzero(asks & (bands == band))
+        first, last = _like_sized(sizes[members], sizes[askers].min(), sizes[askers].max())
+        near = members[first:last]
+        sketches = _bit_sketches([found[m] for m in near], band)
+        for asker, bits in zip(askers, _bit_sketches([found[a] for a in askers], band)):
+            a, b = _like_sized(sizes[near], sizes[asker], sizes[asker])
+            differing = np.bitwise_count(sketches[a:b] ^ bits).sum(axis=1, dtype=np.int64)
+            close = near[a:b][(9 * differing <= sizes[near[a:b]] + sizes[asker]) & (labels[near[a:b]] != labels[asker])]
+            if len(close):
+                values = np.concatenate([found[c] for c in close])
+                at = np.minimum(np.searchsorted(found[asker], values), sizes[asker] - 1)
+                common = np.add.reduceat(found[asker][at] == values, np.r_[0, np.cumsum(sizes[close])[:-1]], dtype=np.int64)
+                linked = close[100 * common >= 80 * (sizes[close] + sizes[asker] - common)]
+                links += [(classes[asker], classes[linked[i]]) for i in np.unique(labels[linked], return_index=True)[1]]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _like_sized(ordered: np.ndarray, least: int, greatest: int) -> tuple[int, int]:
+    """The range of the ordered sizes that can be similar to a size between the two given ones."""
+    return int(np.searchsorted(5 * ordered, 4 * least)), int(np.searchsorted(4 * ordered, 5 * greatest, "right"))
+
+
 def _near(size: str, other: str) -> Column:
     """Similar sets differ in size by a fifth of the larger one at most."""
     return 5 * F.least(size, other) >= 4 * F.greatest(size, other)
@@ -254,7 +336,7 @@ def _prepared(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, Da
     def hash_set(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t) for t in _texts(batch)]
-            sketches = [[{"band": t, "size": len(found), "bits": bit_sketch(found, t)} for t in _bands(len(found))] for found in sets]
+            sketches = [[{"band": t, "size": len(found), "bits": _bit_sketches([found], t).tobytes()} for t in _bands(len(found))] for found in sets]
             yield pa.RecordBatch.from_arrays([batch["class"], pa.array([found.tobytes() for found in sets], pa.binary()),
                                               pa.array(sketches, _SKETCHES)], ["class", "found", "sketches"])
 
@@ -279,15 +361,10 @@ def _linked(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     labels = connected_components(links)
     labelled = members.join(labels, F.col("class") == F.col("node"), "left").select(
         "word", "class", "size", "band", F.coalesce("component", "class").alias("label"))
-    # In each word the component with most classes is compared with the others only, and never with itself.
+    # In each word the component with most classes only answers the others, and is never compared with itself.
     counted = labelled.groupBy("word", "label").agg(F.count(F.lit(1)).alias("times")).groupBy("word").agg(
         F.max_by("label", F.struct("times", "label")).alias("most"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
-    open_ = labelled.join(counted, "word").checkpoint()
-    other = open_.select("word", F.col("class").alias("with"), F.col("size").alias("other_size"), F.col("label").alias("other"))
-    pairs = open_.where("label != most").join(other, "word").where(
-        (F.col("label") != F.col("other")) & _near("size", "other_size")).select(
-        F.least("class", "with").alias("a"), F.greatest("class", "with").alias("b"), "band").distinct()
-    more = _similar(pairs, sets).checkpoint()
+    more = _similar_in_blocks(labelled.join(counted, "word").checkpoint(), sets).checkpoint()
     labels = labels if more.isEmpty() else connected_components(links.union(more))
 
     return described, classes.join(labels, F.col("class") == F.col("node"), "left").select(

@@ -74,6 +74,20 @@ def test_clusters_near_the_limit(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, (_, c) in expected(dict(enumerate(texts))).items() if d == c}
 
 
+def test_large_family_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_SHINGLES", 2_000)
+    draw = random.Random(11)
+    base = [f"w{i}" for i in range(80)]
+    texts = []
+    for number in range(250):  # every fifth copy is edited so heavily that few or none of the others are similar
+        words = list(base)
+        for _ in range(3 if number % 5 == 0 else 1):
+            words[draw.randrange(80)] = f"x{draw.randint(0, 10 ** 6)}"
+        texts.append(" ".join(words))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert 100 < check(spark, documents)
+
+
 def test_all_pairs(spark):
     base = [f"w{i}" for i in range(60)]
     texts = [" ".join(base[:60 - i]) for i in range(20)] + [" ".join(base).upper()] * 3 + ["", None, "one", "One", "two"]
