@@ -189,9 +189,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
                                                  ["query_id", "vec_id", "score"])
 
-    # Every shard gets its own copy of the small query blocks, so as many tasks search as there are shards.
+    # Every shard gets its own copy of the small query blocks, so as many tasks search as there are shards. The copies grow
+    # with shards times queries, so they meet the graphs in a merge join and are never collected for a broadcast.
     copied = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    pairs = copied.repartition(shards, "size", "shard").join(graphs, ["size", "shard"]).select("size", "vectors", "edges", "owners", "ids", "asked")
+    pairs = copied.repartition(shards, "size", "shard").hint("merge").join(
+        graphs, ["size", "shard"]).select("size", "vectors", "edges", "owners", "ids", "asked")
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
