@@ -1,6 +1,7 @@
-"""Reachability over a dependency graph held as an arc table, with iterative DataFrame joins.
+"""Reachability over a dependency graph held as an arc table.
 
-A node is a (process, module) pair held in two string columns. Paths are computed by
+A node is a (process, module) pair held in two string columns. Graphs of up to ``walks.MOST_ARCS`` arcs are numbered
+and walked inside tasks; larger ones take iterative DataFrame joins. There, paths are computed by
 semi-naive *path doubling*: each round joins only the pairs that changed in the previous
 round with the pairs known so far, on both sides, so a path of length L is found after
 about log2(L) rounds instead of L. Every round is checkpointed to the session's reliable
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
+from . import walks
 
 NODE = ["np", "nm"]
 ANC = ["ap", "am"]
@@ -32,6 +34,34 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def numbered(arcs: DataFrame, others: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
+    """Numbers from 0 for the nodes of ``arcs`` and ``others``: ``np, nm, side, number``, the arcs as ``source, target``, the count.
+
+    A node without a process or module equals no other, so nothing follows it: as a predecessor it has a number of its own (side 1).
+    """
+    def ends(df: DataFrame, names: list[str], side: int) -> DataFrame:
+        missing = F.col(names[0]).isNull() | F.col(names[1]).isNull()
+        return df.select(F.col(names[0]).alias("np"), F.col(names[1]).alias("nm"), F.when(missing, side).otherwise(0).alias("side"))
+
+    nodes = ends(arcs, NODE, 0).union(ends(arcs, ANC, 1))
+    nodes = (nodes if others is None else nodes.union(ends(others, NODE, 0))).distinct().withColumn(
+        "bucket", F.pmod(F.xxhash64(*NODE), F.lit(256)))
+    nodes = _checkpoint(nodes)
+    sizes = nodes.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    base = sizes.select("bucket", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base"))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(*NODE, "side"))
+    nodes = _checkpoint(nodes.join(base, "bucket").select(*NODE, "side", (F.col("base") + place - 1).cast("int").alias("number")))
+
+    def number(df: DataFrame, names: list[str], side: int, name: str) -> DataFrame:
+        own = nodes.filter((F.col("side") == side) | (F.col("np").isNotNull() & F.col("nm").isNotNull()))
+        own = own.select(F.col("np").alias("_p"), F.col("nm").alias("_m"), F.col("number").alias(name))
+        return df.join(own, F.col(names[0]).eqNullSafe(F.col("_p")) & F.col(names[1]).eqNullSafe(F.col("_m"))).drop("_p", "_m")
+
+    pairs = number(number(arcs, ANC, 1, "source"), NODE, 0, "target").select("source", "target")
+    return nodes, _checkpoint(pairs), nodes.count()
+
+
 def _compose(left: DataFrame, right: DataFrame) -> DataFrame:
     """Paths node <- mid in ``left`` followed by mid <- anc in ``right``: node <- anc."""
     lhs = left.select(*NODE, F.col("ap").alias("mp"), F.col("am").alias("mm"), F.col("hops").alias("h1"))
@@ -39,17 +69,25 @@ def _compose(left: DataFrame, right: DataFrame) -> DataFrame:
     return lhs.join(rhs, ["mp", "mm"], "inner").select(*NODE, *ANC, (F.col("h1") + F.col("h2")).alias("hops"))
 
 
-def path_lengths(arcs: DataFrame, max_rounds: int = 64) -> DataFrame:
+def path_lengths(arcs: DataFrame, max_rounds: int = 64, most_arcs: int = walks.MOST_ARCS) -> DataFrame:
     """For every pair (node, ancestor) joined by a directed path of one or more arcs, the
     shortest length.
 
     Columns ``np, nm, ap, am, hops``. A node on a loop is its own ancestor.
 
-    Each round composes the pairs that changed with all known pairs on both sides, and
+    Up to ``most_arcs`` arcs, tasks walk backwards from their share of the nodes. Above that,
+    each round composes the pairs that changed with all known pairs on both sides, and
     merges the candidates into the known pairs with one aggregation over their union (one
     shuffle; the candidates are pre-aggregated in each task before it).
     """
-    known = _checkpoint(arcs.select(*NODE, *ANC, F.lit(1).alias("hops")).distinct())
+    arcs = _checkpoint(arcs.select(*NODE, *ANC).distinct())
+    if arcs.count() <= most_arcs:
+        nodes, pairs, count = numbered(arcs)
+        found = walks.all_hops(pairs.select(F.col("target").alias("source"), F.col("source").alias("target")), count)
+        below = nodes.select(*NODE, F.col("number").alias("start"))
+        above = nodes.select(F.col("np").alias("ap"), F.col("nm").alias("am"), F.col("number").alias("node"))
+        return found.join(below, "start").join(above, "node").select(*NODE, *ANC, "hops")
+    known = arcs.withColumn("hops", F.lit(1))
     delta = known
     settled = None
     for _ in range(max_rounds):
