@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keys import FAILED_STATUSES, FINISHED_STATUSES, elapsed_seconds, normalised_status
-from ..operators import graph
+from ..operators import graph, walks
 from ..session import checkpoint_root
 from ..tables import read_table
 
@@ -102,22 +102,43 @@ def failure_root_causes(runs: DataFrame, edges: DataFrame, max_rounds: int = 100
         "run_date", F.col("np").alias("process"), F.col("nm").alias("module"), "root_process", "root_module", "hops")
 
 
-def recovery_plan(runs: DataFrame, edges: DataFrame, rounds_per_check: int = 8) -> DataFrame:
+def recovery_plan(runs: DataFrame, edges: DataFrame, rounds_per_check: int = 8, most_arcs: int = walks.MOST_ARCS) -> DataFrame:
     """For every business date its failed nodes and all that depend on them, in waves to launch one after the other.
 
-    Sixty-four dates stand in the bits of one number, so all dates are planned at once and a node has a row for each
-    two months. First the failures spread along the arcs. Then each round keeps waiting, of a node's planned dates, those
-    on which a predecessor still waited; the wave counts these rounds, and what waits for ever hangs on a loop.
+    Up to ``most_arcs`` arcs, each task plans its share of the dates. For larger graphs all dates are planned in rounds of joins.
     """
     checkpoint_root(runs.sparkSession)
-    status, slot = normalised_status(), [*graph.NODE, "block"]
+    status = normalised_status()
     ran = runs.groupBy("run_date", *_node()).agg(
         F.max(status.isin(*FAILED_STATUSES)).alias("failed"), F.max(status == "SUCCESS").alias("succeeded")).select(
         "run_date", *graph.NODE, F.expr("failed is true and succeeded is not true").alias("failed")).checkpoint()
     arcs = _arcs(edges).filter("np != ap or nm != am").checkpoint()
+    failed = ran.filter("failed and run_date is not null")
+    if arcs.count() <= most_arcs:
+        nodes, pairs, count = graph.numbered(arcs, failed)
+        own = nodes.filter("side = 0").select(F.col("np").alias("_p"), F.col("nm").alias("_m"), F.col("number").alias("node"))
+        begun = failed.join(own, F.col("np").eqNullSafe(F.col("_p")) & F.col("nm").eqNullSafe(F.col("_m"))).select(
+            F.unix_date("run_date").alias("day"), "node")
+        plans = walks.all_waves(pairs, count, begun).join(nodes.withColumnRenamed("number", "node"), "node").select(
+            F.date_from_unix_date("day").alias("run_date"), *graph.NODE, "wave")
+    else:
+        plans = _plans_by_rounds(failed, arcs, rounds_per_check)
+    reason = F.when(F.col("failed"), "failed").when(F.col("failed").isNotNull(), "repeat").otherwise("blocked")
+    return plans.join(ran, ["run_date", *graph.NODE], "left").select(
+        "run_date", F.col("np").alias("process"), F.col("nm").alias("module"), reason.alias("reason"), "wave")
+
+
+def _plans_by_rounds(failed: DataFrame, arcs: DataFrame, rounds_per_check: int) -> DataFrame:
+    """The nodes of every date's plan with their waves: ``run_date, np, nm, wave``.
+
+    Sixty-four dates stand in the bits of one number, so all dates are planned at once and a node has a row for each
+    two months. First the failures spread along the arcs. Then each round keeps waiting, of a node's planned dates, those
+    on which a predecessor still waited; the wave counts these rounds, and what waits for ever hangs on a loop.
+    """
+    slot = [*graph.NODE, "block"]
     day = F.unix_date("run_date")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(64)))
-    failed = ran.filter("failed").groupBy(*graph.NODE, F.floor(day / 64).alias("block")).agg(F.bit_or(bit).alias("dates")).checkpoint()
+    failed = failed.groupBy(*graph.NODE, F.floor(day / 64).alias("block")).agg(F.bit_or(bit).alias("dates")).checkpoint()
 
     def passed_on(state: DataFrame, dates: Column) -> DataFrame:
         ahead = state.select(F.col("np").alias("ap"), F.col("nm").alias("am"), "block", dates.alias("dates")).filter("dates != 0")
@@ -143,11 +164,8 @@ def recovery_plan(runs: DataFrame, edges: DataFrame, rounds_per_check: int = 8)
     place = F.col("place")
     rounds = F.size(F.filter("waits", lambda dates: F.getbit(dates, place) == 1))
     rows = waits.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63)))).filter(F.getbit(F.get("waits", F.lit(0)), place) == 1)
-    reason = F.when(F.col("failed"), "failed").when(F.col("failed").isNotNull(), "repeat").otherwise("blocked")
     return rows.select(F.date_from_unix_date((F.col("block") * 64 + place).cast("int")).alias("run_date"), *graph.NODE,
-                       F.when(F.getbit(last, place) == 0, rounds).alias("wave")).join(
-        ran, ["run_date", *graph.NODE], "left").select(
-        "run_date", F.col("np").alias("process"), F.col("nm").alias("module"), reason.alias("reason"), "wave")
+                       F.when(F.getbit(last, place) == 0, rounds).alias("wave"))
 
 
 def single_points_of_failure(edges: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from lakeops.operators import graph
+from lakeops.plans import operations
 
 ARC = "np string, nm string, ap string, am string"
 # Made-up arcs: two loops that meet, a node on its own loop, a tail behind them, and nodes without a module.
@@ -19,3 +22,13 @@ def test_deep_chain_needs_no_rounds(spark):
 def test_walked_hops_equal_joined_hops(spark):
     arcs = spark.createDataFrame(TANGLE, ARC)
     assert set(graph.path_lengths(arcs).collect()) == set(graph.path_lengths(arcs, most_arcs=0).collect())
+
+
+def test_recovery_plan_needs_no_rounds_and_equals_them(spark, monkeypatch):
+    days = [(dt.date(2024, 1, d), p, m, s) for d, p, m, s in (
+        (1, "F", "M", "FAILED"), (2, "I", "M", "ABORTED"), (2, "H", "M", "SUCCESS"), (3, "K", None, "FAILED"), (4, "ALONE", "M", "FAILED"))]
+    runs = spark.createDataFrame(days, "run_date date, process string, module string, status string")
+    edges = spark.createDataFrame(TANGLE, "process string, module string, predecessor_process string, predecessor_module string")
+    want = set(operations.recovery_plan(runs, edges, most_arcs=0).collect())
+    monkeypatch.delattr(operations, "_plans_by_rounds")
+    assert set(operations.recovery_plan(runs, edges).collect()) == want and len(want) > 5
