@@ -228,14 +228,29 @@ def has_place(bits: Column, place: Column) -> Column:
     return F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
 
 
+def reach(arcs: DataFrame, most_arcs: int = walks.MOST_ARCS) -> DataFrame:
+    """How many other nodes each node leads to by one or more arcs: ``np, nm, total, looped, leads_to``.
+
+    ``looped`` tells whether the node leads to itself. Nodes on loops lead to the same nodes exactly if ``leads_to`` is
+    equal. Up to ``most_arcs`` arcs, each task walks to its share of the nodes; above that, ``descendants`` sends bitmaps along.
+    """
+    arcs = _checkpoint(arcs.dropna().distinct())
+    if arcs.count() <= most_arcs:
+        nodes, pairs, count = numbered(arcs)
+        return walks.all_reach(pairs, count).join(nodes.withColumnRenamed("number", "start"), "start").select(
+            *NODE, "total", "looped", "leads_to")
+    own = has_place(F.col("bits"), F.col("place"))
+    return descendants(arcs).groupBy(*NODE).agg(
+        F.sum(F.bitmap_count("bits") - own.cast("int")).alias("total"), F.max(own).alias("looped"),
+        F.array_sort(F.collect_list(F.struct("bucket", F.sha2("bits", 256)))).alias("leads_to"))
+
+
 def loop_groups(reached: DataFrame) -> DataFrame:
-    """Nodes on loops with their group, from ``descendants``: ``np, nm, cp, cm, size``, the smallest member and the number.
+    """Nodes on loops with their group, from ``reach``: ``np, nm, cp, cm, size``, the smallest member and the number.
 
-    Nodes on loops lead to the same nodes exactly if they lead to each other, so equal bitmaps make a group.
+    Nodes on loops lead to the same nodes exactly if they lead to each other.
     """
-    sets = reached.groupBy(*NODE).agg(
-        F.max(has_place(F.col("bits"), F.col("place"))).alias("looped"),
-        F.array_sort(F.collect_list(F.struct("bucket", F.sha2("bits", 256)))).alias("leads_to")).filter("looped")
+    sets = reached.filter("looped").select(*NODE, "leads_to")
     groups = sets.groupBy("leads_to").agg(F.min(F.struct("np", "nm")).alias("first"), F.count(F.lit(1)).alias("size"))
     return sets.join(groups, "leads_to").select(*NODE, F.col("first.np").alias("cp"), F.col("first.nm").alias("cm"), "size")
 

@@ -24,6 +24,15 @@ def test_walked_hops_equal_joined_hops(spark):
     assert set(graph.path_lengths(arcs).collect()) == set(graph.path_lengths(arcs, most_arcs=0).collect())
 
 
+def test_reach_makes_no_bitmap_rows_and_equals_them(spark, monkeypatch):
+    arcs = spark.createDataFrame(TANGLE, ARC)
+    joined = graph.reach(arcs, most_arcs=0)
+    want = {(r.np, r.nm, r.total, r.looped) for r in joined.collect()}, set(graph.loop_groups(joined).collect())
+    monkeypatch.delattr(graph, "descendants")
+    walked = graph.reach(arcs)
+    assert ({(r.np, r.nm, r.total, r.looped) for r in walked.collect()}, set(graph.loop_groups(walked).collect())) == want
+
+
 def test_recovery_plan_needs_no_rounds_and_equals_them(spark, monkeypatch):
     days = [(dt.date(2024, 1, d), p, m, s) for d, p, m, s in (
         (1, "F", "M", "FAILED"), (2, "I", "M", "ABORTED"), (2, "H", "M", "SUCCESS"), (3, "K", None, "FAILED"), (4, "ALONE", "M", "FAILED"))]
