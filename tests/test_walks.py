@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from lakeops.operators import graph
-from lakeops.plans import operations
+from lakeops.plans import dependencies, operations
 
 ARC = "np string, nm string, ap string, am string"
 # Made-up arcs: two loops that meet, a node on its own loop, a tail behind them, and nodes without a module.
@@ -33,6 +33,12 @@ def test_reach_makes_no_bitmap_rows_and_equals_them(spark, monkeypatch):
     assert ({(r.np, r.nm, r.total, r.looped) for r in walked.collect()}, set(graph.loop_groups(walked).collect())) == want
 
 
+def test_loops_are_found_without_bitmap_rows(spark, monkeypatch):
+    monkeypatch.delattr(graph, "descendants")
+    edges = spark.createDataFrame(TANGLE, "process string, module string, predecessor_process string, predecessor_module string")
+    assert {r.process: r.size for r in dependencies.dependency_cycles(edges).collect()} == {"A": 3, "B": 3, "C": 3, "D": 2, "E": 2, "F": 1}
+
+
 def test_recovery_plan_needs_no_rounds_and_equals_them(spark, monkeypatch):
     days = [(dt.date(2024, 1, d), p, m, s) for d, p, m, s in (
         (1, "F", "M", "FAILED"), (2, "I", "M", "ABORTED"), (2, "H", "M", "SUCCESS"), (3, "K", None, "FAILED"), (4, "ALONE", "M", "FAILED"))]
