@@ -155,10 +155,13 @@ def all_reach(arcs: DataFrame, nodes: int) -> DataFrame:
 
     def walk(table: pa.Table) -> pa.Table:
         share, graph = table["share"][0].as_py(), _arcs(nodes, table)
-        everything, steps = np.ones(nodes, bool), followers_first(graph)
-        turned = Arcs(nodes, graph.target, graph.source)
-        # Nodes on loops, or between two of them, have no wave from either side.
-        digests = {v: hashlib.sha256() for v in np.flatnonzero((waves(graph, everything) + waves(turned, everything)) == 0)}
+        everything, alone = np.ones(nodes, bool), graph.source == graph.target
+        plain = Arcs(nodes, graph.source[~alone], graph.target[~alone])  # a node's arc to itself holds up no order
+        turned, steps = Arcs(nodes, plain.target, plain.source), followers_first(plain)
+        # Nodes on longer loops, or between two of them, have no wave from either side.
+        looping = (waves(plain, everything) + waves(turned, everything)) == 0
+        looping[graph.source[alone]] = True
+        digests = {v: hashlib.sha256() for v in np.flatnonzero(looping)}
         total, looped = np.zeros(nodes, np.int64), np.zeros(nodes, bool)
         for low in range(share * width, nodes, shares * width):
             own = np.arange(low, min(nodes, low + width))
