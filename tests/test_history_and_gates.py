@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from lakeops.operators import timelines
 from lakeops.operators.names import near_names
 from lakeops.operators.timelines import last_until, points_in_spans
 from lakeops.plans import ingest, operations, sales, step_patterns
@@ -133,6 +134,13 @@ def test_step_patterns_match_all_subsequences(spark, sf_small):
     assert step_patterns.step_patterns(logs.where(F.lit(False))).collect() == []
 
 
+def test_spans_of_up_to_a_day_share_a_level(spark):
+    """A point is repeated for every level in use."""
+    rows = [(DAY, DAY + dt.timedelta(hours=h)) for h in (0.1, 1, 2, 9, 24, 25, 200)]
+    spans = spark.createDataFrame(rows, "start timestamp_ntz, end timestamp_ntz")
+    assert [r[0] for r in spans.select(timelines._level("start", "end")).collect()] == [0, 0, 0, 0, 0, 1, 2]
+
+
 def test_recovery_plan_matches_a_walk_over_each_date(spark, sf_small):
     runs, edges = (read_table(spark, sf_small, t) for t in ("runs_target", "process_edges"))
     statuses = defaultdict(set)
