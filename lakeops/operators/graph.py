@@ -1,7 +1,8 @@
 """Reachability over a dependency graph held as an arc table.
 
 A node is a (process, module) pair held in two string columns. Graphs of up to ``walks.MOST_ARCS`` arcs are numbered
-and walked inside tasks; larger ones take iterative DataFrame joins. There, paths are computed by
+and walked inside tasks; larger ones take iterative DataFrame joins. Loops are searched in a graph that joins have
+made smaller (``looped``). In large graphs, paths are computed by
 semi-naive *path doubling*: each round joins only the pairs that changed in the previous
 round with the pairs known so far, on both sides, so a path of length L is found after
 about log2(L) rounds instead of L. Every round is checkpointed to the session's reliable
@@ -228,16 +229,17 @@ def has_place(bits: Column, place: Column) -> Column:
     return F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
 
 
-def reach(arcs: DataFrame, most_arcs: int = walks.MOST_ARCS) -> DataFrame:
+def reach(arcs: DataFrame, most_arcs: int = walks.MOST_ARCS, compare: bool = True) -> DataFrame:
     """How many other nodes each node leads to by one or more arcs: ``np, nm, total, looped, leads_to``.
 
     ``looped`` tells whether the node leads to itself. Nodes on loops lead to the same nodes exactly if ``leads_to`` is
-    equal. Up to ``most_arcs`` arcs, each task walks to its share of the nodes; above that, ``descendants`` sends bitmaps along.
+    equal; without ``compare`` it may be NULL. Up to ``most_arcs`` arcs, each task walks to its share of the nodes; above
+    that, ``descendants`` sends bitmaps along.
     """
     arcs = _checkpoint(arcs.dropna().distinct())
     if arcs.count() <= most_arcs:
         nodes, pairs, count = numbered(arcs)
-        return walks.all_reach(pairs, count).join(nodes.withColumnRenamed("number", "start"), "start").select(
+        return walks.all_reach(pairs, count, compare).join(nodes.withColumnRenamed("number", "start"), "start").select(
             *NODE, "total", "looped", "leads_to")
     own = has_place(F.col("bits"), F.col("place"))
     return descendants(arcs).groupBy(*NODE).agg(
@@ -245,8 +247,70 @@ def reach(arcs: DataFrame, most_arcs: int = walks.MOST_ARCS) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("bucket", F.sha2("bits", 256)))).alias("leads_to"))
 
 
+def _marked(arcs: DataFrame, turn: int) -> DataFrame:
+    """Arcs between nodes that have both predecessors and followers: ``source, target, source_goes, target_goes``.
+
+    The nodes that go can be bridged with no more arcs than they have, and no two of them are neighbours.
+    """
+    ends = arcs.select(F.col("source").alias("node"), F.lit(0).alias("before"), F.lit(1).alias("after")).unionByName(
+        arcs.select(F.col("target").alias("node"), F.lit(1).alias("before"), F.lit(0).alias("after")))
+    counts = ends.groupBy("node").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    # Of neighbours that could both go, the higher draw does. Each turn draws anew.
+    draw = F.when(F.expr("before * after <= before + after"), F.xxhash64("node", F.lit(turn))).otherwise(F.lit(-2**63))
+    draws = counts.filter("before > 0 and after > 0").select("node", draw.alias("draw"))
+    for end in ("source", "target"):
+        arcs = arcs.join(draws.select(F.col("node").alias(end), F.col("draw").alias(f"{end}_draw")), end)
+    going = arcs.select(F.col("source").alias("node"), F.expr("source_draw > target_draw").alias("goes")).unionByName(
+        arcs.select(F.col("target").alias("node"), F.expr("target_draw > source_draw").alias("goes")))
+    going = going.groupBy("node").agg(F.min("goes").alias("goes")).filter("goes")
+    for end in ("source", "target"):
+        arcs = arcs.join(going.select(F.col("node").alias(end), F.col("goes").alias(f"{end}_goes")), end, "left")
+    return arcs.select("source", "target", *(F.coalesce(c, F.lit(False)).alias(c) for c in ("source_goes", "target_goes")))
+
+
+def looped(arcs: DataFrame, most_arcs: int = walks.MOST_ARCS, few_arcs: int = 4096) -> DataFrame:
+    """Nodes on loops: ``np, nm, looped, leads_to``; ``leads_to`` is equal exactly for nodes that lead to each other.
+
+    The graph is made smaller first. Each turn drops nodes without predecessors or followers, which are on no loop, and
+    replaces others by arcs from their predecessors to their followers, which keeps all loops of the rest. It ends at
+    ``few_arcs`` arcs, or when less than a tenth of the arcs went. One task searches what is left; if that is more than
+    ``most_arcs`` arcs, ``descendants`` does. Then the turns are taken back: a replaced node is on a loop exactly if one of
+    its predecessors and one of its followers are the same node or in the same group.
+    """
+    nodes, pairs, _ = numbered(_checkpoint(arcs.dropna().distinct()))
+    left, turns = pairs.filter("source <> target"), []
+    size = left.count()
+    while size:
+        marked = _checkpoint(_marked(left, len(turns)))
+        turns.append(marked)
+        into = marked.filter("target_goes").select(F.col("target").alias("node"), "source")
+        out = marked.filter("source_goes").select(F.col("source").alias("node"), "target")
+        bridges = into.join(out, "node").select("source", "target").filter("source <> target")
+        left = _checkpoint(marked.filter("not source_goes and not target_goes").select("source", "target").union(bridges).distinct())
+        before, size = size, left.count()
+        if size <= few_arcs or size > 0.9 * before:
+            break
+    if size <= most_arcs:
+        found = walks.all_loops(left)
+    else:
+        rest = left.select(F.col("target").alias("np"), F.lit(0).alias("nm"), F.col("source").alias("ap"), F.lit(0).alias("am"))
+        found = loop_groups(reach(rest, most_arcs=0)).select(F.col("np").alias("node"), F.col("cp").alias("member"))
+    found = _checkpoint(found)
+    for marked in reversed(turns):
+        ways = marked.filter("target_goes").select(F.col("target").alias("node"), F.col("source").alias("other"), F.lit(1).alias("way"))
+        ways = ways.union(marked.filter("source_goes").select("source", "target", F.lit(2)))
+        known = found.select(F.col("node").alias("other"), "member")
+        ways = ways.join(known, "other", "left").select("node", F.coalesce("member", "other").alias("member"), "way")
+        back = ways.groupBy("node", "member").agg(F.bit_or("way").alias("way")).filter("way = 3")
+        found = _checkpoint(found.union(back.select("node", "member")))
+    found = found.union(found.select("member", "member")).distinct()
+    alone = pairs.filter("source = target").select(F.col("source").alias("node")).join(found, "node", "left_anti")
+    return found.union(alone.select("node", "node")).join(nodes.withColumnRenamed("number", "node"), "node").select(
+        *NODE, F.lit(True).alias("looped"), F.col("member").alias("leads_to"))
+
+
 def loop_groups(reached: DataFrame) -> DataFrame:
-    """Nodes on loops with their group, from ``reach``: ``np, nm, cp, cm, size``, the smallest member and the number.
+    """Nodes on loops with their group, from ``looped`` or ``reach``: ``np, nm, cp, cm, size``, the smallest member and the number.
 
     Nodes on loops lead to the same nodes exactly if they lead to each other.
     """

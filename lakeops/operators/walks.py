@@ -114,6 +114,42 @@ def leads_to(arcs: Arcs, steps: list[np.ndarray], low: int, high: int) -> np.nda
     return bits
 
 
+def loops(arcs: Arcs) -> np.ndarray:
+    """For every node the smallest one among itself and those that it leads to and that lead back to it.
+
+    This is Tarjan's search: it follows every arc once, and a node without a way back to an earlier open one closes a group.
+    """
+    ahead, end, target = arcs.first[:-1].tolist(), arcs.first[1:].tolist(), arcs.target.tolist()
+    entered, earliest, closed = [0] * arcs.nodes, [0] * arcs.nodes, bytearray(arcs.nodes)
+    group, opened, clock = np.arange(arcs.nodes), [], 0
+    for start in range(arcs.nodes):
+        path = [] if entered[start] else [start]
+        while path:
+            node = path[-1]
+            if not entered[node]:
+                clock += 1
+                entered[node] = earliest[node] = clock
+                opened.append(node)
+            if ahead[node] < end[node]:
+                to = target[ahead[node]]
+                if not entered[to]:
+                    path.append(to)  # the arc is looked at again on the way back
+                    continue
+                if not closed[to]:
+                    earliest[node] = min(earliest[node], earliest[to])
+                ahead[node] += 1
+                continue
+            path.pop()
+            if earliest[node] == entered[node]:
+                members = [opened.pop()]
+                while members[-1] != node:
+                    members.append(opened.pop())
+                group[members] = min(members)
+                for member in members:
+                    closed[member] = 1
+    return group
+
+
 def _shares(nodes: int) -> int:
     return min(MOST_SHARES, 1 + nodes // 64)
 
@@ -145,10 +181,26 @@ def all_hops(arcs: DataFrame, nodes: int) -> DataFrame:
     return _dealt(arcs, shares).groupBy("share").applyInArrow(walk, "start int, node int, hops int")
 
 
-def all_reach(arcs: DataFrame, nodes: int) -> DataFrame:
+def all_loops(arcs: DataFrame) -> DataFrame:
+    """Nodes on loops of two or more nodes, with the smallest ``member`` of their group: ``node, member``.
+
+    One task walks over all of ``arcs``, so these should be what is left of a graph that was made smaller before.
+    """
+    def walk(table: pa.Table) -> pa.Table:
+        ends = np.concatenate([table[c].to_numpy() for c in ("source", "target")])
+        nodes, ends = np.unique(ends, return_inverse=True)
+        group = loops(Arcs(len(nodes), *np.split(ends, 2)))
+        some = np.flatnonzero(np.bincount(group)[group] > 1)
+        return pa.table({"node": nodes[some].astype(np.int32), "member": nodes[group[some]].astype(np.int32)})
+
+    return arcs.select(F.lit(0).alias("share"), "source", "target").groupBy("share").applyInArrow(walk, "node int, member int")
+
+
+def all_reach(arcs: DataFrame, nodes: int, compare: bool = True) -> DataFrame:
     """How many others each node leads to: ``start, total, looped, leads_to``.
 
-    ``looped`` tells whether it leads to itself. ``leads_to`` is equal for nodes on loops that lead to the same nodes.
+    ``looped`` tells whether it leads to itself. ``leads_to`` is equal for nodes on loops that lead to the same nodes; it is
+    NULL without ``compare``, which saves a digest for each node and share.
     """
     shares = _shares(nodes)
     width = max(64, min(4096, -(-nodes // shares // 64) * 64))
@@ -158,10 +210,12 @@ def all_reach(arcs: DataFrame, nodes: int) -> DataFrame:
         everything, alone = np.ones(nodes, bool), graph.source == graph.target
         plain = Arcs(nodes, graph.source[~alone], graph.target[~alone])  # a node's arc to itself holds up no order
         turned, steps = Arcs(nodes, plain.target, plain.source), followers_first(plain)
-        # Nodes on longer loops, or between two of them, have no wave from either side.
-        looping = (waves(plain, everything) + waves(turned, everything)) == 0
-        looping[graph.source[alone]] = True
-        digests = {v: hashlib.sha256() for v in np.flatnonzero(looping)}
+        digests = {}
+        if compare:
+            # Nodes on longer loops, or between two of them, have no wave from either side.
+            looping = (waves(plain, everything) + waves(turned, everything)) == 0
+            looping[graph.source[alone]] = True
+            digests = {v: hashlib.sha256() for v in np.flatnonzero(looping)}
         total, looped = np.zeros(nodes, np.int64), np.zeros(nodes, bool)
         for low in range(share * width, nodes, shares * width):
             own = np.arange(low, min(nodes, low + width))
@@ -176,7 +230,8 @@ def all_reach(arcs: DataFrame, nodes: int) -> DataFrame:
 
     found = _dealt(arcs, shares).groupBy("share").applyInArrow(walk, "start int, share int, total long, looped boolean, digest binary")
     parts = F.array_sort(F.collect_list(F.when(F.col("digest").isNotNull(), F.struct("share", "digest"))))
-    return found.groupBy("start").agg(F.sum("total").alias("total"), F.max("looped").alias("looped"), parts.alias("leads_to"))
+    return found.groupBy("start").agg(F.sum("total").alias("total"), F.max("looped").alias("looped"),
+                                      (parts if compare else F.lit(None)).alias("leads_to"))
 
 
 def all_waves(arcs: DataFrame, nodes: int, begun: DataFrame) -> DataFrame:

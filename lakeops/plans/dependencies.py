@@ -37,13 +37,13 @@ def downstream_impact(edges: DataFrame) -> DataFrame:
     reachable from it, itself excluded."""
     arcs = graph.arcs_from_edges(edges)
     direct = arcs.groupBy(F.col("ap").alias("np"), F.col("am").alias("nm")).agg(F.count(F.lit(1)).alias("direct"))
-    total = graph.reach(arcs).select(*graph.NODE, "total")
+    total = graph.reach(arcs, compare=False).select(*graph.NODE, "total")
     return direct.join(total, graph.NODE).select(F.col("np").alias("process"), F.col("nm").alias("module"), "direct", "total")
 
 
 def dependency_cycles(edges: DataFrame) -> DataFrame:
     """Nodes in a loop group with the group's id (smallest member ``process_module``) and size."""
-    groups = graph.loop_groups(graph.reach(graph.arcs_from_edges(edges)))
+    groups = graph.loop_groups(graph.looped(graph.arcs_from_edges(edges)))
     return groups.select(F.col("np").alias("process"), F.col("nm").alias("module"),
                          F.concat(F.col("cp"), F.lit("_"), F.col("cm")).alias("cycle_id"), "size")
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
-from lakeops.operators import graph
+import numpy as np
+
+from lakeops.operators import graph, walks
 from lakeops.plans import dependencies, operations
 
 ARC = "np string, nm string, ap string, am string"
@@ -39,6 +42,36 @@ def test_loops_are_found_without_bitmap_rows(spark, monkeypatch):
     assert {r.process: r.size for r in dependencies.dependency_cycles(edges).collect()} == {"A": 3, "B": 3, "C": 3, "D": 2, "E": 2, "F": 1}
 
 
+def test_loops_are_found_without_a_copy_of_the_graph_for_each_share(spark, monkeypatch):
+    monkeypatch.delattr(walks, "_dealt")
+    edges = spark.createDataFrame(TANGLE, "process string, module string, predecessor_process string, predecessor_module string")
+    assert {(r.process, r.cycle_id) for r in dependencies.dependency_cycles(edges).collect()} == {
+        ("A", "A_M"), ("B", "A_M"), ("C", "A_M"), ("D", "D_M"), ("E", "D_M"), ("F", "F_M")}
+
+
+def test_a_smaller_graph_keeps_all_loops(spark):
+    # Made-up graphs: one of long loops with side arcs, and a denser tangle that cannot shrink to nothing.
+    for seed, nodes, arcs, most_arcs in ((1, 60, 75, walks.MOST_ARCS), (3, 30, 90, walks.MOST_ARCS), (3, 30, 90, 0)):
+        draw = random.Random(seed)
+        rows = {(f"N{draw.randrange(nodes):02}", "M", f"N{draw.randrange(nodes):02}", "M") for _ in range(arcs)}
+        tangle = spark.createDataFrame(sorted(rows), ARC)
+        want = set(graph.loop_groups(graph.reach(tangle)).collect())
+        assert len(want) > 2
+        assert set(graph.loop_groups(graph.looped(tangle, most_arcs, few_arcs=0)).collect()) == want
+
+
+def test_search_for_loops_equals_reachability():
+    draw = random.Random(7)
+    for nodes in (1, 5, 12, 30):
+        for _ in range(20):
+            ends = np.array([[draw.randrange(nodes) for _ in range(int(nodes * 1.3))] for _ in range(2)], np.int64)
+            leads = np.eye(nodes, dtype=bool)
+            leads[ends[0], ends[1]] = True
+            for _ in range(5):  # paths of up to 32 arcs
+                leads = leads @ leads
+            assert walks.loops(walks.Arcs(nodes, *ends)).tolist() == (leads & leads.T).argmax(axis=1).tolist()
+
+
 def test_recovery_plan_needs_no_rounds_and_equals_them(spark, monkeypatch):
     days = [(dt.date(2024, 1, d), p, m, s) for d, p, m, s in (
         (1, "F", "M", "FAILED"), (2, "I", "M", "ABORTED"), (2, "H", "M", "SUCCESS"), (3, "K", None, "FAILED"), (4, "ALONE", "M", "FAILED"))]
