@@ -6,6 +6,7 @@ import base64
 import os
 import re
 from array import array
+from functools import cache
 
 import tiktoken
 from tokenizers import Tokenizer
@@ -14,9 +15,9 @@ from tokenizers import Tokenizer
 # encoded whole, as there the split depends on what follows.
 _PIECE = re.compile(r" ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]+")
 _OTHER_SPACE = re.compile("[\t\x0b-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-_SPACES = re.compile("[ \n][ \n]|[ \n]$|\0")
+_UNEVEN = ("  ", " \n", "\n ", "\n\n", "\0")
 _LETTERS = "".join(chr(c) for c in (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)) if chr(c).isalpha())
-_WORD = re.compile(rf"( ?[{_LETTERS}]+)([,.;:!?]?)")
+_WORD = re.compile(rf"( ?[{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")  # no apostrophe: it may belong to the letters after it
 _MOST_PIECES = 1_000_000
 _RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -26,6 +27,14 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
+def _tokenizer(path: str) -> Tokenizer:
+    """The vocabulary, read once for all tasks of a Python worker: each reading takes some megabytes for good."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    return tokenizer
+
+
 class TextEncoder(dict):
     """Encodes texts as little-endian unsigned 32-bit ids, by a byte-pair vocabulary without special tokens.
 
@@ -44,8 +53,7 @@ class TextEncoder(dict):
                                             special_tokens={})
             return
         self._ranks = None
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._tokenizer = _tokenizer(path)
         self._model = self._tokenizer.model
         self._letters = str.maketrans({c: self._in_vocabulary(c) for c in _LETTERS + " "})
 
@@ -61,11 +69,12 @@ class TextEncoder(dict):
 
     def __missing__(self, piece: str) -> bytes:
         word = None if self._ranks else _WORD.fullmatch(piece)
-        if word:
-            ids = array("I", [t.id for t in self._model.tokenize(word[1].translate(self._letters))]).tobytes()
-            ids += self[word[2]] if word[2] else b""
-        else:
+        if not word:
             ids = self._whole(piece)
+        elif word[2]:
+            ids = self[word[1]] + self[word[2]]
+        else:
+            ids = array("I", [t.id for t in self._model.tokenize(piece.translate(self._letters))]).tobytes()
         if len(self) >= _MOST_PIECES:
             self.clear()
         self[piece] = ids
@@ -75,6 +84,7 @@ class TextEncoder(dict):
         """The ids' bytes. They equal encoding the text in one piece."""
         if _OTHER_SPACE.search(text):
             return self._whole(text)
-        if not _SPACES.search(text):  # every space starts a piece, and so does every word after a line's end
-            return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").replace("\n", "\0\n\0").strip("\0").split("\0"))) if text else b""
-        return b"".join(map(self.__getitem__, _PIECE.findall(text)))
+        if not text or text[-1] in " \n" or any(map(text.__contains__, _UNEVEN)):
+            return b"".join(map(self.__getitem__, _PIECE.findall(text)))
+        # every space starts a piece, and so does every word after a line's end
+        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").replace("\n", "\0\n\0").strip("\0").split("\0")))

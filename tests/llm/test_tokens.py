@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 import duckdb
 import pytest
@@ -40,3 +41,27 @@ def test_documents(name):
         same(name, text)
     same(name, "<|endoftext|> x<|startoftext|>y")
     same(name, "")
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_signs_after_words(name):
+    for sign in string.punctuation:
+        same(name, f"Word{sign} word{sign}{sign}, é{sign}. a{sign}b {sign}s{sign}'s")
+
+
+def test_words_are_encoded_once():
+    encoder, asked = TextEncoder(tokenizer_path("word_bpe_49k.json")), []
+
+    class Model:
+        def tokenize(self, word, model=encoder._model):
+            asked.append(word)
+            return model.tokenize(word)
+
+    encoder._model = Model()
+    encoder.encode("the one, the one. one&&& the one")
+    assert sorted(asked) == ["one", "the", "the"]  # "the" stands with and without a space before it
+
+
+def test_vocabulary_is_read_once():
+    path = tokenizer_path("word_bpe_49k.json")
+    assert TextEncoder(path)._tokenizer is TextEncoder(path)._tokenizer
