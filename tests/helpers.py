@@ -33,3 +33,17 @@ def assert_same_rows(actual, expected, digits: int = 6) -> None:
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")
+
+
+def shuffled_rows(df) -> int:
+    """Rows that went through the shuffles of a query whose result has been collected."""
+    def written(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    return written(df._jdf.queryExecution().executedPlan())

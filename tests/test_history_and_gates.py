@@ -7,18 +7,19 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeops.operators import timelines
 from lakeops.operators.names import near_names
 from lakeops.operators.timelines import last_until, points_in_spans
-from lakeops.plans import ingest, operations, sales, step_patterns
+from lakeops.plans import history, ingest, operations, sales, step_patterns
 from lakeops.plans.logs import run_log_records, run_step_durations
 from lakeops.sinks import writers
 from lakeops.streaming import run_reports
 from lakeops.tables import SCHEMAS, read_table
 
-from .helpers import assert_same_rows
+from .helpers import assert_same_rows, shuffled_rows
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -38,17 +39,33 @@ def test_points_find_every_span_once(spark):
     assert want and Counter(tuple(r) for r in found.select("k", "at", "b", "e").collect()) == Counter(want)
 
 
-def test_last_event_is_found_however_far_back(spark):
+@pytest.mark.parametrize("busy_rows", [0, 170, timelines._BUSY_ROWS])
+def test_last_event_is_found_however_far_back(spark, monkeypatch, busy_rows):
+    monkeypatch.setattr(timelines, "_BUSY_ROWS", busy_rows)
     dice = random.Random(2)
     events = [(k, w, t) for k in ("a", None) for w, t in zip(moments(dice, 40), moments(dice, 40))] + [("a", None, DAY)]
     events += [("a", w, t + dt.timedelta(minutes=1)) for _, w, t in events[:10]]
-    asked = [(k, at, i) for k in ("a", None, "c") for i, at in enumerate(moments(dice, 100) + [e[1] for e in events[:40]])]
+    asked = [(k, at, i) for k in ("a", None, "c") for i, at in enumerate(moments(dice, 100) + [e[1] for e in events[:40]] + [None])]
     found = last_until(spark.createDataFrame(asked, "k string, at timestamp_ntz, i int"), "at",
                        spark.createDataFrame(events, "k string, w timestamp_ntz, t timestamp_ntz"), "w", ["t"], ["k"])
-    want = [(k, at, i, *max(((w, t) for o, w, t in events if o == k and w and w <= at), default=(None, None))) for k, at, i in asked]
+    want = [(k, at, i, *max(((w, t) for o, w, t in events if o == k and w and at and w <= at), default=(None, None))) for k, at, i in asked]
     assert Counter(tuple(r) for r in found.collect()) == Counter(want)
 
 
+def test_only_busy_keys_are_cut_into_hours(spark, monkeypatch):
+    monkeypatch.setattr(timelines, "_BUSY_ROWS", 2)
+    rows = [(k, DAY + dt.timedelta(minutes=50 * i)) for k, n in (("a", 3), ("b", 2), (None, 3)) for i in range(n)]
+    found = timelines.busy_hours(spark.createDataFrame(rows, "k string, at timestamp_ntz"), "at", ["k"])
+    assert Counter(tuple(r) for r in found.collect()) == Counter((k, at, None if k == "b" else at.replace(minute=0)) for k, at in rows)
+
+
+def test_last_legacy_runs_are_found_with_one_shuffle_of_the_runs(spark, sf_small):
+    found = history.legacy_run_as_of_job(spark, sf_small)
+    found.collect()
+    runs = sum(read_table(spark, sf_small, t).count() for t in ("runs_target", "runs_legacy"))
+    assert shuffled_rows(found) < 1.2 * runs
+
+
 def edge_table(spark, arcs):
     return spark.createDataFrame([(n, "M ", i, p, "M") for i, (p, n) in enumerate(arcs)], SCHEMAS["process_edges"])
 
