@@ -66,6 +66,33 @@ def test_last_legacy_runs_are_found_with_one_shuffle_of_the_runs(spark, sf_small
     assert shuffled_rows(found) < 1.2 * runs
 
 
+@pytest.mark.parametrize("busy_rows", [0, 90, timelines._BUSY_ROWS])
+def test_bursts_match_a_walk_over_each_process(spark, monkeypatch, busy_rows):
+    monkeypatch.setattr(timelines, "_BUSY_ROWS", busy_rows)
+    dice = random.Random(3)
+    rows = [(name, "M", 1, at, dice.choice([None, at + dt.timedelta(minutes=dice.choice([-90, 0, 1, 59, 60, 3000]))]), None, None)
+            for name, n in (("a", 60), (" a", 60), ("b", 80)) for at in moments(dice, n)]
+    rows += rows[::7] + [(*r[:5], "SUCCESS", None) for r in rows[::9]] + [("a", "M", 1, None, DAY, None, None)]
+    want = []
+    for name in "ab":
+        bursts = []
+        for start, end in sorted((r[3], max(r[3], r[4] or r[3])) for r in set(rows) if r[3] and r[0].strip() == name):
+            if bursts and (start == bursts[-1][3] or start < bursts[-1][1] + dt.timedelta(hours=1)):
+                burst = bursts[-1]
+                burst[1:] = [max(burst[1], end), burst[2] + 1, start]
+            else:
+                bursts.append([start, end, 1, start])
+        want += [(name, *b[:3]) for b in bursts]
+    assert len(want) > 20
+    assert_same_rows(history.run_bursts(spark.createDataFrame(rows, SCHEMAS["runs_target"])).collect(), want)
+
+
+def test_bursts_are_found_with_one_shuffle_of_the_runs(spark, sf_small):
+    found = history.run_bursts_job(spark, sf_small)
+    found.collect()
+    assert shuffled_rows(found) < 1.2 * read_table(spark, sf_small, "runs_target").count()
+
+
 def edge_table(spark, arcs):
     return spark.createDataFrame([(n, "M ", i, p, "M") for i, (p, n) in enumerate(arcs)], SCHEMAS["process_edges"])
 
